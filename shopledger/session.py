@@ -24,6 +24,7 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -35,6 +36,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     conf = dict(BASE_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or cores)
     conf["spark.driver.memory"] = "8g"
+    # Local disks need no .crc side files; skipping them halves the file operations of partitioned writes.
+    conf["spark.hadoop.fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)

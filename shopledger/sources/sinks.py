@@ -36,6 +36,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     _writer(df, partition_by).mode("errorifexists").parquet(path)
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by these writers, partition columns included."""
-    return spark.read.parquet(path)
+def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a table written from `like`, with its exact column types.
+
+    Partition values are stored as folder names; reading with the writer's
+    schema keeps e.g. a bigint shop id from coming back as int.
+    """
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
