@@ -306,3 +306,33 @@ WHERE lag IS NOT NULL GROUP BY shop_id
 SHOP_PROFIT_RANKING = (
     "SELECT shop_id, profit, CAST(rank() OVER (ORDER BY profit DESC) AS INTEGER) AS rank FROM ("
     + PROFIT_AND_LOSS + ")")
+
+FORMATTED_FIGURES = f"""
+WITH p AS ({PROFIT_AND_LOSS}),
+v AS (
+  SELECT shop_id, 'revenue' AS figure, revenue AS amount FROM p
+  UNION ALL SELECT shop_id, 'settlement', settlement FROM p
+  UNION ALL SELECT shop_id, 'platform_fees', platform_fees FROM p
+  UNION ALL SELECT shop_id, 'vat', vat FROM p
+  UNION ALL SELECT shop_id, 'personal_income_tax', personal_income_tax FROM p
+  UNION ALL SELECT shop_id, 'cost_of_goods', cost_of_goods FROM p
+  UNION ALL SELECT shop_id, 'profit', profit FROM p
+  UNION ALL SELECT shop_id, 'commission', CAST(round_even(commission, 0) AS BIGINT) FROM p
+)
+SELECT shop_id, figure, format('{{:,}}', amount) || ' ₫' AS label FROM v
+"""
+
+COMMISSION_ROUNDING_ALLOCATION = f"""
+WITH c AS (SELECT shop_id, sku, commission FROM ({SKU_COMMISSION})),
+t AS (SELECT shop_id, CAST(round(sum(CAST(commission AS DECIMAL(38, 12))), 0) AS BIGINT) AS r,
+             CAST(sum(floor(commission)) AS BIGINT) AS fl
+      FROM c GROUP BY shop_id),
+k AS (SELECT c.*, CASE WHEN commission <> 0 THEN row_number() OVER (
+        PARTITION BY shop_id ORDER BY (commission <> 0) DESC, commission - floor(commission) DESC, sku) END AS rk
+      FROM c)
+SELECT k.shop_id, k.sku, k.commission,
+       CASE WHEN k.commission = 0 THEN 0
+            ELSE CAST(floor(k.commission) AS BIGINT) + CASE WHEN k.rk <= t.r - t.fl THEN 1 ELSE 0 END END
+         AS commission_dong
+FROM k JOIN t USING (shop_id)
+"""

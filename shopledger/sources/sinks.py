@@ -7,9 +7,13 @@ produced and a re-run of the same input leaves the same table.
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _writer(df: DataFrame, partition_by: Sequence[str]):
@@ -43,3 +47,32 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     schema keeps e.g. a bigint shop id from coming back as int.
     """
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a table has been written at `path`."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path)
+
+
+def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
+                  partition_by: Sequence[str], schema: T.StructType, staging_root: str) -> None:
+    """Insert or replace rows by `keys`, rewriting only the partitions the updates touch.
+
+    The touched partitions are merged into a staged copy first and then swapped
+    in by dynamic partition overwrite, so the table is never read and
+    overwritten by the same step. Applying the same updates twice gives the
+    same table.
+    """
+    updates = updates.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    merged = updates
+    if table_exists(spark, path):
+        current = spark.read.schema(schema).parquet(path)
+        touched = updates.select(*partition_by).distinct()
+        kept = (current.join(touched, list(partition_by), "left_semi")
+                .join(updates.select(*keys), list(keys), "left_anti"))
+        merged = updates.unionByName(kept.select(*[f.name for f in schema.fields]))
+    staging = os.path.join(staging_root, f"upsert-{uuid.uuid4().hex}")
+    write_table(merged, staging, partition_by)
+    overwrite_partitions(spark.read.schema(schema).parquet(staging), path, partition_by)
