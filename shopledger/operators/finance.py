@@ -91,19 +91,22 @@ def sku_commission(orders: DataFrame, costed: DataFrame, by: Sequence[str] = SHO
     """Each SKU's settlement share and its commission from the report's profit.
 
     share = sku_settlement / T (0 unless T > 0); commission =
-    profit x share x rate / 100 for SKUs with a positive cost, else 0. The
-    report totals are small (one row per key) and are joined back by key.
+    profit x share x rate / 100 for SKUs with a positive cost, else 0.
+    T and cost of goods are window sums over the report's SKU rows (SKU-level
+    aggregates, so a report's window is small), which reads the costed
+    ledger once; the report's settlement comes from its order rows.
     """
-    totals = join_on_keys(settlement_summary(orders, by).select(*by, "settlement"),
-                          cost_totals(costed, by), by, "inner")
-    totals = totals.select(*by, (F.col("settlement") - F.col("cost_of_goods")).alias("__profit"), "__T")
-    s = with_rate(join_on_keys(costed, totals, by, "left"), rate)
+    w = Window.partitionBy(*by)
+    s = (costed.withColumn("__T", F.sum("sku_settlement").over(w))
+         .withColumn("__cogs", F.sum("total_cost").over(w)))
+    summary = settlement_summary(orders, by).select(*by, "settlement")
+    s = with_rate(join_on_keys(s, summary.withColumnRenamed("settlement", "__settlement"), by, "left"), rate)
+    profit = (F.coalesce("__settlement", F.lit(0)) - F.col("__cogs")).cast("double")
     share = F.when(F.col("__T") > 0, _double("sku_settlement") / _double("__T")).otherwise(F.lit(0.0))
     s = s.withColumn("settlement_share", share)
     commission = F.when(F.col("unit_cost") > 0,
-                        _double("__profit") * F.col("settlement_share") * F.col("__rate") / F.lit(100.0)
-                        ).otherwise(F.lit(0.0))
-    return s.withColumn("commission", commission).drop("__profit", "__T", "__rate")
+                        profit * F.col("settlement_share") * F.col("__rate") / F.lit(100.0)).otherwise(F.lit(0.0))
+    return s.withColumn("commission", commission).drop("__settlement", "__cogs", "__T", "__rate")
 
 
 def commission_in_dong(sku_comm: DataFrame, by: Sequence[str] = SHOP) -> DataFrame:
@@ -118,10 +121,9 @@ def commission_in_dong(sku_comm: DataFrame, by: Sequence[str] = SHOP) -> DataFra
     base = sku_comm.select(*by, "sku", "commission",
                            F.floor(c).cast("long").alias("__floor"),
                            (c - F.floor(c)).alias("__frac"))
-    totals = base.groupBy(*by).agg(
-        F.round(F.sum(c.cast("decimal(38,12)")), 0).cast("long").alias("__R"),
-        F.sum("__floor").alias("__floor_sum"))
-    j = join_on_keys(base, totals, by, "left")
+    report = Window.partitionBy(*by)
+    j = (base.withColumn("__R", F.round(F.sum(c.cast("decimal(38,12)")).over(report), 0).cast("long"))
+         .withColumn("__floor_sum", F.sum("__floor").over(report)))
     w = Window.partitionBy(*by).orderBy(F.col("__frac").desc(), F.col("sku").asc())
     j = j.withColumn("__rank", F.when(c != 0, F.row_number().over(w)))
     extra = F.when(F.col("__rank") <= F.col("__R") - F.col("__floor_sum"), F.lit(1)).otherwise(F.lit(0))

@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions import approved_return_qty, completed_qty, sum0
-from shopledger.operators.detail import join_on_keys
 from shopledger.schema import APPROVED_RETURN
 
 SHOP = ("shop_id",)
@@ -53,9 +52,13 @@ def sku_product_report(detail: DataFrame, by: Sequence[str] = SHOP) -> DataFrame
 
 
 def group_totals(df: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
-    """Sum of `column` per report key, joined back onto every row as `name`."""
-    totals = df.groupBy(*by).agg(sum0(column).alias(name))
-    return join_on_keys(df, totals, by, "left")
+    """Sum of `column` per report key on every row, as `name`.
+
+    For already aggregated rows (one per SKU, status or province of a
+    report), where a report's rows are few: a window reads `df` once instead
+    of aggregating it a second time and joining back.
+    """
+    return df.withColumn(name, F.coalesce(F.sum(column).over(Window.partitionBy(*by)), F.lit(0)))
 
 
 def sku_sales_mix(ledger: DataFrame, by: Sequence[str] = SHOP) -> DataFrame:

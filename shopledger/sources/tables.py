@@ -39,11 +39,25 @@ def check_schema(found: T.StructType, wanted: T.StructType, label: str) -> None:
         raise SchemaMismatch(f"{label}: " + "; ".join(problems))
 
 
+# Checks already passed, by (path, modification time, length, wanted schema): an
+# unchanged export is not re-checked when a job reads it again.
+_CHECKED: set[tuple] = set()
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath)
+    return path, status.getModificationTime(), status.getLen()
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, label: str | None = None,
                validate: bool = True) -> DataFrame:
     """Read Parquet at `path` with a declared schema, after checking the file's own schema."""
     if validate:
-        check_schema(spark.read.parquet(path).schema, schema, label or path)
+        key = (*_fingerprint(spark, path), schema.json())
+        if key not in _CHECKED:
+            check_schema(spark.read.parquet(path).schema, schema, label or path)
+            _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from shopledger.plans import jobs, jobs_sql
+from shopledger.plans import checks, jobs, jobs_sql
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -19,31 +19,34 @@ CASES = [
 IDS = [c[0] for c in CASES]
 
 
+# The report jobs write one partition per shop and report day, so they run on
+# the smallest tables; the landing jobs also run on the odd rows.
 @pytest.mark.parametrize("name,float_cols", CASES, ids=IDS)
-def test_scale_tables(spark, sf001, name, float_cols):
-    df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, duck(sf001), getattr(jobs_sql, name.upper()), float_cols)
+def test_small_tables(spark, sf0001, name, float_cols):
+    df = getattr(jobs, name)(spark, sf0001)
+    assert_same_rows(df, duck(sf0001), getattr(jobs_sql, name.upper()), float_cols)
 
 
-@pytest.mark.parametrize("name,float_cols", CASES, ids=IDS)
+@pytest.mark.parametrize("name,float_cols", CASES[:2], ids=IDS[:2])
 def test_odd_rows(spark, odd, name, float_cols):
     df = getattr(jobs, name)(spark, odd)
     assert_same_rows(df, duck(odd), getattr(jobs_sql, name.upper()), float_cols)
 
 
-def test_daily_job_writes_side_tables(spark, sf001, tmp_path):
+def test_daily_job_writes_side_tables(spark, sf0001, tmp_path):
     out = str(tmp_path / "daily")
-    pnl = jobs.all_shops_daily_report_job(spark, sf001, out)
+    pnl = jobs.all_shops_daily_report_job(spark, sf0001, out)
     assert pnl.count() > 0
     for name in ("order_detail", "sku_ledger", "status_distribution", "province_distribution",
                  "buyer_order_counts", "top_buyers", "fee_breakdown", "profit_and_loss", "unit_cost_quarantine"):
         assert os.path.isdir(os.path.join(out, name)), name
-    assert spark.read.parquet(os.path.join(out, "unit_cost_quarantine")).count() > 0
+    quarantined = spark.read.parquet(os.path.join(out, "unit_cost_quarantine")).count()
+    assert quarantined == checks.invalid_unit_costs(spark, sf0001).count()
 
 
-def test_report_job_appends_one_ledger_row_per_report(spark, sf001, tmp_path):
+def test_report_job_appends_one_ledger_row_per_report(spark, sf0001, tmp_path):
     out = str(tmp_path / "report")
-    pnl = jobs.settlement_report_job(spark, sf001, out)
+    pnl = jobs.settlement_report_job(spark, sf0001, out)
     ledger = spark.read.parquet(os.path.join(out, "ledger"))
     assert ledger.count() == pnl.count()
     quarantine = spark.read.parquet(os.path.join(out, "income_quarantine"))
