@@ -28,7 +28,8 @@ def distinct_orders(detail: DataFrame, by: Sequence[str], key: str) -> DataFrame
 
 
 def _percent(value: str, total: str):
-    return F.col(value).cast("double") / F.col(total).cast("double") * F.lit(100.0)
+    """value / total x 100; null when the total is 0 (e.g. a report whose order ids are all missing)."""
+    return F.when(F.col(total) != 0, F.col(value).cast("double") / F.col(total).cast("double") * F.lit(100.0))
 
 
 def status_distribution(detail: DataFrame, by: Sequence[str] = SHOP, label: bool = True) -> DataFrame:
@@ -79,5 +80,6 @@ def repeat_buyers(detail: DataFrame, by: Sequence[str] = SHOP) -> DataFrame:
         F.count(F.when(n >= 2, F.lit(1))).alias("repeat_buyers"),
         F.sum(F.when(n >= 2, n).otherwise(F.lit(0))).alias("__repeat_orders"),
         F.sum(n).alias("__orders"))
-    share = F.col("__repeat_orders").cast("double") / F.col("__orders").cast("double")
+    share = F.when(F.col("__orders") != 0,
+                   F.col("__repeat_orders").cast("double") / F.col("__orders").cast("double"))
     return g.select(*by, "buyers", "repeat_buyers", share.alias("repeat_share"))
