@@ -152,3 +152,16 @@ def formatted_figures(pnl: DataFrame, by: Sequence[str] = SHOP) -> DataFrame:
     """Display labels of the eight profit-and-loss figures, one row per figure."""
     labels = pnl.select(*by, *[money_label(c, integral=(c != "commission")).alias(c) for c in PNL_COLUMNS])
     return labels.unpivot(list(by), list(PNL_COLUMNS), "figure", "label")
+
+
+def fee_rates(orders: DataFrame, by: Sequence[str] = ("shop_id", "month")) -> DataFrame:
+    """Each fee and tax column's signed total as a share of revenue, per report key.
+
+    One aggregate of revenue and the 18 fee sums, reshaped to one row per fee
+    type; `rate` is null when the report has no revenue.
+    """
+    wide = orders.groupBy(*by).agg(sum0("product_price").alias("revenue"),
+                                   *[sum0(c).alias(c) for c in FEE_COLUMNS])
+    long = wide.unpivot([*by, "revenue"], list(FEE_COLUMNS), "fee_type", "amount")
+    rate = F.when(F.col("revenue") != 0, _double("amount") / _double("revenue"))
+    return long.select(*by, "fee_type", "revenue", "amount", rate.alias("rate"))

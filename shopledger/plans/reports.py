@@ -285,3 +285,13 @@ def daily_sku_commission(spark: SparkSession, folder: str) -> DataFrame:
 def daily_sku_sales_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each SKU's percent of completed units per shop and day."""
     return sku.sku_sales_mix(daily_sku_ledger(spark, folder), DAILY)
+
+
+def monthly_fee_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fee type's signed total and its share of revenue per shop and settlement month."""
+    return finance.fee_rates(Inputs(spark, folder).orders(MONTHLY), MONTHLY)
+
+
+def sku_monthly_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed units, settlement, cost of goods and margin per shop, SKU and settlement month."""
+    return sku.sku_margin_report(Inputs(spark, folder).costed(MONTHLY), MONTHLY)

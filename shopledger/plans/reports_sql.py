@@ -336,3 +336,19 @@ SELECT k.shop_id, k.sku, k.commission,
          AS commission_dong
 FROM k JOIN t USING (shop_id)
 """
+
+MONTHLY_FEE_RATES = BASE + """,
+w AS (SELECT shop_id, month, CAST(coalesce(sum(product_price), 0) AS BIGINT) AS revenue, """ + ", ".join(
+    f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {c}" for c in FEES) + """ FROM o GROUP BY shop_id, month)
+SELECT shop_id, month, fee_type, revenue, amount,
+       CASE WHEN revenue <> 0 THEN CAST(amount AS DOUBLE) / CAST(revenue AS DOUBLE) END AS rate
+FROM (UNPIVOT w ON """ + ", ".join(FEES) + """ INTO NAME fee_type VALUE amount)
+"""
+
+SKU_MONTHLY_MARGIN = BASE + "," + _sku_ledger(MONTHLY) + """
+SELECT shop_id, month, sku, completed_qty, sku_settlement, total_cost AS cost_of_goods,
+       sku_settlement - total_cost AS margin,
+       CASE WHEN sku_settlement > 0 THEN CAST(sku_settlement - total_cost AS DOUBLE) / sku_settlement END
+         AS margin_ratio
+FROM sc
+"""

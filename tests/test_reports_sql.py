@@ -42,6 +42,8 @@ CASES = [
     ("file_order_date_range", ()),
     ("settlement_lag_stats", ("mean_lag",)),
     ("shop_profit_ranking", ()),
+    ("monthly_fee_rates", ("rate",)),
+    ("sku_monthly_margin", ("margin_ratio",)),
 ]
 
 
