@@ -108,9 +108,10 @@ def write_report_tables(orders: DataFrame, lines: DataFrame, unit_costs: DataFra
     reports of other days stay. Returns both tables read back.
     """
     spark = orders.sparkSession
-    dates = report_dates(orders)
-    detail = det.join_on_keys(det.order_detail(orders, lines), dates, REPORT, "left")
-    detail = detail.withColumnRenamed("report_date", "report_settlement_date")
+    # The report date is attached to the order rows, before the detail join,
+    # so only the (smaller) order rows meet the per-file dates table.
+    dated = det.join_on_keys(orders, report_dates(orders), REPORT, "left")
+    detail = det.order_detail(dated.withColumnRenamed("report_date", "report_settlement_date"), lines)
     part = ("shop_id", "report_settlement_date")
     detail_path, ledger_path = os.path.join(out, "order_detail"), os.path.join(out, "sku_ledger")
     sinks.overwrite_partitions(detail, detail_path, part)

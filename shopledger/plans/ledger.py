@@ -64,9 +64,8 @@ def merge_into_ledger(spark: SparkSession, rows: DataFrame, path: str, run_id: s
     repeated = led.duplicate_reports(current).select("settlement_date")
     touched = rows.select("settlement_date").unionByName(repeated).where(F.col("settlement_date").isNotNull())
     changed = merged.join(touched.distinct(), "settlement_date", "left_semi")
-    staging = os.path.join(scratch, f"ledger-merge-{run_id}")
-    sinks.write_table(changed.select(*[f.name for f in TABLE_SCHEMA.fields]), staging, PARTITION)
-    sinks.overwrite_partitions(read_ledger(spark, staging), path, PARTITION)
+    sinks.swap_in_partitions(spark, changed.select(*[f.name for f in TABLE_SCHEMA.fields]), path, PARTITION,
+                             scratch)
 
 
 # ---- queries ----------------------------------------------------------------------------------------

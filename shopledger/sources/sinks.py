@@ -49,6 +49,12 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def _remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling step created itself moments before."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table has been written at `path`."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -76,3 +82,17 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: Sequ
     staging = os.path.join(staging_root, f"upsert-{uuid.uuid4().hex}")
     write_table(merged, staging, partition_by)
     overwrite_partitions(spark.read.schema(schema).parquet(staging), path, partition_by)
+    _remove_staging(spark, staging)
+
+
+def swap_in_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str],
+                       staging_root: str) -> None:
+    """Replace the partitions of `df` in the table at `path`, via a staged copy.
+
+    Needed when `df` is computed from the same table: the copy is written
+    first, then swapped in by dynamic partition overwrite, then removed.
+    """
+    staging = os.path.join(staging_root, f"swap-{uuid.uuid4().hex}")
+    write_table(df, staging, partition_by)
+    overwrite_partitions(spark.read.schema(df.schema).parquet(staging).select(*df.columns), path, partition_by)
+    _remove_staging(spark, staging)
