@@ -159,5 +159,5 @@ def late_file_alerts(spark: SparkSession, landing: str, out: str, checkpoints: s
 
 
 def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a streaming job's output table."""
-    return spark.read.schema(schema).parquet(path)
+    """Read a streaming job's output table, columns in their declared order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
