@@ -31,20 +31,24 @@ def is_order_row(row_level: Column | str = "row_level") -> Column:
     return _col(row_level) == F.lit(ORDER_ROW_LEVEL)
 
 
-def _make_time(text: Column, pattern: str, groups: tuple[int, int, int, int, int]) -> Column:
-    y, m, d, h, mi = (F.regexp_extract(text, pattern, g).try_cast("int") for g in groups)
-    return F.try_make_timestamp_ntz(y, m, d, h, mi, F.lit(0))
+def _make_time(text: Column, year: int, month: int, day: int) -> Column:
+    """Timestamp from a fixed-width text whose shape was checked: parts cut by position."""
+    def part(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n).try_cast("int")
+    return F.try_make_timestamp_ntz(part(year, 4), part(month, 2), part(day, 2), part(12, 2), part(15, 2), F.lit(0))
 
 
 def parse_order_time(text: Column | str = "order_date") -> Column:
     """Parse order-date text into a zone-less timestamp.
 
     Either layout is accepted; anything else, including impossible calendar
-    times such as 2025-02-30 or 24:10, becomes null.
+    times such as 2025-02-30 or 24:10, becomes null. Both layouts are fixed
+    width, so one anchored pattern test picks the layout and the parts are
+    cut by position (cheaper per row than extracting regex groups).
     """
     t = _col(text)
-    return (F.when(t.rlike(ISO_MINUTE), _make_time(t, ISO_MINUTE, (1, 2, 3, 4, 5)))
-             .when(t.rlike(DAY_FIRST_MINUTE), _make_time(t, DAY_FIRST_MINUTE, (3, 2, 1, 4, 5))))
+    return (F.when(t.rlike(ISO_MINUTE), _make_time(t, 1, 6, 9))
+             .when(t.rlike(DAY_FIRST_MINUTE), _make_time(t, 7, 4, 1)))
 
 
 def order_day(text: Column | str = "order_date") -> Column:
