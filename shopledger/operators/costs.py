@@ -79,6 +79,6 @@ def missing_unit_costs(lines: DataFrame, costs: DataFrame) -> DataFrame:
 
 def with_costs(sku_ledger: DataFrame, resolved: DataFrame) -> DataFrame:
     """Add `unit_cost` (0 when unknown or invalid) and `total_cost` of completed units."""
+    cost = F.coalesce(F.col("unit_cost"), F.lit(0)).cast("long")
     return (sku_ledger.join(resolved.select(*COST_KEYS, "unit_cost"), list(COST_KEYS), "left")
-            .withColumn("unit_cost", F.coalesce("unit_cost", F.lit(0)).cast("long"))
-            .withColumn("total_cost", F.col("unit_cost") * F.col("completed_qty")))
+            .select(*sku_ledger.columns, cost.alias("unit_cost"), (cost * F.col("completed_qty")).alias("total_cost")))

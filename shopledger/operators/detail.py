@@ -59,16 +59,20 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     """Equi-join where null keys match each other; key columns appear once, from the left.
 
     Report keys can be null in raw exports (a row without a settlement date),
-    and such a group must still meet its own totals.
+    and such a group must still meet its own totals. The right side's keys are
+    renamed first, so both sides may come from the same table.
     """
     keys = list(keys)
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
+    rest = [c for c in right.columns if c not in keys]
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *rest)
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(r[f"__r_{k}"])
         cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+    joined = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        return joined
+    return joined.select(*[F.col(c) for c in left.columns], *[F.col(c) for c in rest])
 
 
 def order_detail(orders: DataFrame, lines: DataFrame,
@@ -81,11 +85,10 @@ def order_detail(orders: DataFrame, lines: DataFrame,
     the join shuffles on the two keys, and adaptive execution splits a skewed
     key if one appears.
     """
-    if "status" in line_columns and "status" not in lines.columns:
-        lines = normalize_status(lines)
-    right = lines.select(F.col("shop_id").alias("__line_shop"),
-                         F.col("order_id").alias("__line_order"),
-                         *line_columns)
-    left = orders.drop(*[c for c in line_columns if c in orders.columns])
-    cond = (left["shop_id"] == right["__line_shop"]) & left["order_id"].eqNullSafe(right["__line_order"])
-    return left.join(right, cond, "left").drop("__line_shop", "__line_order")
+    line_cols = [status_of("order_status").alias("status") if c == "status" and "status" not in lines.columns
+                 else F.col(c) for c in line_columns]
+    right = lines.select(F.col("shop_id").alias("__line_shop"), F.col("order_id").alias("__line_order"),
+                         *line_cols)
+    keep = [c for c in orders.columns if c not in line_columns]
+    cond = (orders["shop_id"] == right["__line_shop"]) & orders["order_id"].eqNullSafe(right["__line_order"])
+    return orders.join(right, cond, "left").select(*[orders[c] for c in keep], *[right[c] for c in line_columns])

@@ -38,19 +38,26 @@ def settlement_summary(orders: DataFrame, by: Sequence[str] = SHOP) -> DataFrame
                     "vat", "personal_income_tax")
 
 
-def with_rate(df: DataFrame, rate: Rate) -> DataFrame:
-    """Attach the commission percent as `__rate`.
+def rate_column(rate: "Rate") -> tuple[DataFrame | None, Column]:
+    """The commission percent as a column, and the table to join for it (if any).
 
     `rate` is one percent for every shop, or a table (shop_id, commission_rate)
     whose null or missing rates fall back to the default.
     """
     if isinstance(rate, DataFrame):
         rates = rate.select("shop_id", F.col("commission_rate").alias("__rate"))
-        return (df.join(rates, "shop_id", "left")
-                .withColumn("__rate", F.coalesce("__rate", F.lit(DEFAULT_COMMISSION_RATE))))
+        return rates, F.coalesce(F.col("__rate"), F.lit(DEFAULT_COMMISSION_RATE))
     if not 0.0 <= float(rate) <= 100.0:
         raise ValueError(f"commission rate {rate} is outside 0-100")
-    return df.withColumn("__rate", F.lit(float(rate)))
+    return None, F.lit(float(rate))
+
+
+def with_rate(df: DataFrame, rate: "Rate") -> DataFrame:
+    """Attach the commission percent as `__rate`."""
+    rates, col = rate_column(rate)
+    if rates is not None:
+        df = df.join(rates, "shop_id", "left")
+    return df.withColumn("__rate", col)
 
 
 def _double(c: str) -> Column:
@@ -77,13 +84,16 @@ def profit_and_loss(orders: DataFrame, costed: DataFrame, by: Sequence[str] = SH
     order rows but no SKU keeps its row with zero cost and commission.
     """
     p = join_on_keys(settlement_summary(orders, by), cost_totals(costed, by), by, "left")
-    p = with_rate(p, rate)
+    rates, pct = rate_column(rate)
+    if rates is not None:
+        p = p.join(rates, "shop_id", "left")
     cogs = F.coalesce("cost_of_goods", F.lit(0)).cast("long")
-    p = p.withColumn("cost_of_goods", cogs).withColumn("profit", F.col("settlement") - cogs)
+    profit = F.col("settlement") - cogs
     t = F.coalesce("__T", F.lit(0))
-    commission = F.when(t > 0, _double("profit") * F.coalesce("__E", F.lit(0)).cast("double")
-                        / t.cast("double") * F.col("__rate") / F.lit(100.0)).otherwise(F.lit(0.0))
-    return p.select(*by, *PNL_MONEY_COLUMNS, commission.alias("commission"))
+    commission = F.when(t > 0, profit.cast("double") * F.coalesce("__E", F.lit(0)).cast("double")
+                        / t.cast("double") * pct / F.lit(100.0)).otherwise(F.lit(0.0))
+    return p.select(*by, "revenue", "settlement", "platform_fees", "vat", "personal_income_tax",
+                    cogs.alias("cost_of_goods"), profit.alias("profit"), commission.alias("commission"))
 
 
 def sku_commission(orders: DataFrame, costed: DataFrame, by: Sequence[str] = SHOP,
@@ -97,16 +107,16 @@ def sku_commission(orders: DataFrame, costed: DataFrame, by: Sequence[str] = SHO
     ledger once; the report's settlement comes from its order rows.
     """
     w = Window.partitionBy(*by)
-    s = (costed.withColumn("__T", F.sum("sku_settlement").over(w))
-         .withColumn("__cogs", F.sum("total_cost").over(w)))
-    summary = settlement_summary(orders, by).select(*by, "settlement")
-    s = with_rate(join_on_keys(s, summary.withColumnRenamed("settlement", "__settlement"), by, "left"), rate)
+    s = costed.withColumns({"__T": F.sum("sku_settlement").over(w), "__cogs": F.sum("total_cost").over(w)})
+    summary = orders.groupBy(*by).agg(sum0("settlement").alias("__settlement"))
+    s = join_on_keys(s, summary, by, "left")
+    rates, pct = rate_column(rate)
+    if rates is not None:
+        s = s.join(rates, "shop_id", "left")
     profit = (F.coalesce("__settlement", F.lit(0)) - F.col("__cogs")).cast("double")
     share = F.when(F.col("__T") > 0, _double("sku_settlement") / _double("__T")).otherwise(F.lit(0.0))
-    s = s.withColumn("settlement_share", share)
-    commission = F.when(F.col("unit_cost") > 0,
-                        profit * F.col("settlement_share") * F.col("__rate") / F.lit(100.0)).otherwise(F.lit(0.0))
-    return s.withColumn("commission", commission).drop("__settlement", "__cogs", "__T", "__rate")
+    commission = F.when(F.col("unit_cost") > 0, profit * share * pct / F.lit(100.0)).otherwise(F.lit(0.0))
+    return s.select(*costed.columns, share.alias("settlement_share"), commission.alias("commission"))
 
 
 def commission_in_dong(sku_comm: DataFrame, by: Sequence[str] = SHOP) -> DataFrame:
