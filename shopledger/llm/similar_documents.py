@@ -23,6 +23,7 @@ PERCENT = 80
 # compared, so that a document can be found by its rarest shingles.
 COUNTED = np.uint64(int(0.28 * 2**64))
 GROUP_SHINGLES = 50_000
+HUBS = 6
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -103,16 +104,29 @@ def _close_in_size(a: str, b: str):
     return (100 * F.col(a) >= PERCENT * F.col(b)) & (100 * F.col(b) >= PERCENT * F.col(a))
 
 
+def _may_link(shared_a: str, na: str, shared_b: str, nb: str):
+    """Whether two sets can be linked, by their sizes and how many of their shingles any other set has."""
+    return (100 + PERCENT) * F.least(shared_a, shared_b) >= PERCENT * (F.col(na) + F.col(nb))
+
+
 def _links_to_hubs(keys: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between each set and the hub of its keys: the set with the fewest shingles of its own.
+    """Links between each set and the hubs of its keys, at most six for each key.
 
-    The source of many edited copies has no shingles of its own, so it becomes
-    their hub and one comparison per copy gathers them, not one per pair.
+    The first hub is the set with the fewest shingles of its own: the source
+    of many edited copies has none. The others are chosen by a hash, for
+    copies whose source is missing. So a few comparisons per copy gather them
+    all, not one per pair.
     """
-    hubs = keys.groupBy("key").agg(F.min(F.struct("rare", "node", "n")).alias("hub"))
-    pairs = (keys.join(hubs, "key").select(F.col("node").alias("a"), "n", "hub.*").withColumnRenamed("node", "b")
-             .toDF("a", "na", "rare", "b", "nb").where((F.col("a") != F.col("b")) & _close_in_size("na", "nb"))
-             .select("a", "b").distinct())
+    ranks = [F.col("rare"), *(F.xxhash64("node", F.lit(i)) for i in range(1, HUBS))]
+    hubs = keys.groupBy("key").agg(F.array_distinct(F.array(*(
+        F.struct(x["node"], x["n"], x["shared"])
+        for x in (F.min(F.struct(r.cast("long").alias("rank"), "node", "n", "shared")) for r in ranks)
+    ))).alias("hubs"))
+    pairs = (keys.join(hubs, "key").select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("shared").alias("sa"),
+                                           F.explode("hubs").alias("hub"))
+             .select("a", "na", "sa", "hub.*").toDF("a", "na", "sa", "b", "nb", "sb")
+             .where((F.col("a") != F.col("b")) & _may_link("sa", "na", "sb", "nb"))
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return _verified(pairs, sets)
 
 
@@ -125,24 +139,24 @@ def _links_between_groups(keys: DataFrame, sets: DataFrame, groups: DataFrame) -
     overlap with its union reaches 0.8 of the query's size.
     """
     placed = keys.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo <> hi").select("key"))
-    placed = stored(placed.join(mixed, "key"), "open-keys")
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("n").alias("least_n"))
+             .where("lo <> hi").select("key", "least_n"))
+    placed = stored(placed.join(mixed, "key").where(_may_link("shared", "n", "shared", "least_n")).drop("least_n"), "open-keys")
     members = placed.select("component", "node", "n").distinct()
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("total"))
     paged = (placed.join(sizes, "component")
              .withColumn("page", F.expr(f"pmod(xxhash64(node), 1 + total div {GROUP_SHINGLES})")))
     in_page = paged.select("component", "page", "node", "n").distinct()
-    queries = paged.select("key", F.col("node").alias("q"), F.col("n").alias("nq"),
+    queries = paged.select("key", F.col("node").alias("q"), F.col("n").alias("nq"), F.col("shared").alias("sq"),
                            F.struct("members", "component").alias("from"))
     pages = (paged.groupBy("key", "component", "page", "members")
-             .agg(F.min("n").alias("smallest"), F.max("n").alias("largest")))
+             .agg(F.min("n").alias("smallest"), F.max("shared").alias("shared")))
     asked = (queries.join(pages, "key")
              .where((F.col("from") < F.struct("members", "component"))
-                    & (100 * F.col("largest") >= PERCENT * F.col("nq"))
-                    & (100 * F.col("nq") >= PERCENT * F.col("smallest")))
+                    & _may_link("sq", "nq", "shared", "smallest"))
              .select("q", "nq", "component", "page").distinct())
-    unions = (in_page.join(sets, "node").groupBy("component", "page")
+    asked = stored(asked, "queries")
+    unions = (in_page.join(asked.select("component", "page").distinct(), ["component", "page"]).join(sets, "node").groupBy("component", "page")
               .agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union")))
     opened = (asked.join(unions, ["component", "page"])
               .join(sets.select(F.col("node").alias("q"), "shingles"), "q")
@@ -175,6 +189,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
               .select("doc_id").distinct())
     sets = stored(texts.join(chosen, "doc_id", "left_semi").mapInArrow(_sets, "node long, shingles array<long>")
                   .where("node is not null").dropDuplicates(["node"]), "sets")
+    # Only these sets can still be linked. Among them, all shingles can be counted, which leaves far fewer keys.
+    keys = stored(_lookup_keys(sets.select("node", F.size("shingles").alias("n_shingles"), F.col("shingles").alias("keys"))),
+                  "final-keys").withColumn("shared", F.col("n") - F.col("rare"))
     near = stored(_links_to_hubs(keys, sets), "hub-links")
     groups = connected_components(near)
     across = stored(_links_between_groups(keys, sets, groups), "cross-links")
