@@ -1,30 +1,21 @@
 """Command line for the scheduled jobs.
 
-    spark-submit --py-files shopledger.zip -m shopledger daily  --exports /data/exports --out /data/reports/2025-06-30
+    spark-submit --master yarn --py-files shopledger.zip shopledger/__main__.py daily --exports /data/exports --out /data/reports/1
     python -m shopledger reports --exports /data/exports --out /data/reports/run-1
     python -m shopledger refresh --exports /data/exports --state /data/ledger
     python -m shopledger land    --exports /data/exports --out /data/landed
 
-Without an active cluster session a local one is started.
+Jobs run on the master that they are submitted to; plain `python` runs them on this machine.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
-
 from shopledger.plans import jobs
 from shopledger.plans.incremental import LedgerRefresh
 from shopledger.plans.reports import Inputs
-
-
-def _session() -> SparkSession:
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
-    from shopledger.session import local_session
-    return local_session()
+from shopledger.session import job_session
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -35,18 +26,21 @@ def main(argv: list[str] | None = None) -> int:
                        ("land", "typed income and order-line tables with quarantine")):
         p = sub.add_parser(name, help=text)
         p.add_argument("--exports", required=True, help="folder holding the export tables")
-        p.add_argument("--out", required=True, help="output folder (must not exist yet)")
+        p.add_argument("--out", required=True, help="output folder; only reports may run again into an existing one")
+        if name == "reports":
+            p.add_argument("--ledger", help="ledger to append to (default: a folder in --out)")
+            p.add_argument("--rate", type=float, help="commission percent for all shops in this run")
     p = sub.add_parser("refresh", help="merge newly landed income files into the ledger")
     p.add_argument("--exports", required=True)
     p.add_argument("--state", required=True, help="folder holding the ledger and the processed-file log")
     args = parser.parse_args(argv)
 
-    spark = _session()
+    spark = job_session()
     if args.command == "daily":
         rows = jobs.all_shops_daily_report_job(spark, args.exports, args.out).count()
         print(f"{rows} shop days written to {args.out}")
     elif args.command == "reports":
-        rows = jobs.settlement_report_job(spark, args.exports, args.out).count()
+        rows = jobs.settlement_report_job(spark, args.exports, args.out, args.ledger, args.rate).count()
         print(f"{rows} workbook reports written to {args.out}")
     elif args.command == "land":
         inp = Inputs(spark, args.exports)

@@ -71,7 +71,7 @@ def file_links(lines: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_files(lines: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_files(lines: DataFrame) -> DataFrame:
     """Group export files into connected components of shared orders.
 
     Min-label propagation with pointer jumping: each round every file takes
@@ -83,7 +83,7 @@ def connected_files(lines: DataFrame, max_rounds: int = 100) -> DataFrame:
     files = lines.select(F.col("line_source_file").alias("file")).distinct()
     links = file_links(lines).checkpoint()
     labels = files.select("file", F.col("file").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         msgs = links.join(labels, links["src"] == labels["file"]).select(F.col("dst").alias("file"), "label")
         stepped = labels.unionByName(msgs).groupBy("file").agg(F.min("label").alias("label"))
         hop = stepped.select(F.col("file").alias("__f"), F.col("label").alias("__l"))
@@ -95,8 +95,6 @@ def connected_files(lines: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"file groups did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_files"))
     return (labels.join(sizes, "label")
             .select(F.col("file").alias("line_source_file"), F.col("label").alias("group_id"), "group_files"))
@@ -107,24 +105,26 @@ def daily_totals(orders: DataFrame) -> DataFrame:
     return orders.groupBy("shop_id", "settlement_date").agg(sum0("settlement").alias("settlement"))
 
 
-def forecast_settlement(history: DataFrame, horizon: int = 14, weeks: int = 8) -> DataFrame:
+def forecast_settlement(history: DataFrame, horizon: int = 14, keep: float = 0.9) -> DataFrame:
     """Forecast each shop's daily settlement for `horizon` days after its last day.
 
-    Seasonal average: the prediction for a day is the shop's mean settlement
-    on that weekday over its last `weeks` weeks, days without payouts
-    counting as 0. Everything is a per-shop aggregate; the future dates are
-    generated per shop with `sequence`, `horizon` rows each.
+    The prediction for a day is the shop's weighted mean settlement on that
+    weekday over its whole history; each week weighs `keep` times the week
+    after it. Days without payouts since the shop's first day count as 0.
+    Everything is a per-shop aggregate; the future dates are generated per
+    shop with `sequence`, `horizon` rows each.
     """
-    last = history.groupBy("shop_id").agg(F.max("settlement_date").alias("last_day"))
-    recent = (history.join(last, "shop_id")
-              .where(F.col("settlement_date") > F.date_sub("last_day", weeks * 7)))
-    weekday = (recent.withColumn("dow", F.dayofweek("settlement_date"))
-               .groupBy("shop_id", "dow")
-               .agg((F.sum("settlement").cast("double") / F.lit(float(weeks))).alias("dow_mean")))
-    future = last.select("shop_id", "last_day",
-                         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_day"))
-    future = (future.withColumn("forecast_date", F.date_add("last_day", F.col("horizon_day")))
+    span = history.groupBy("shop_id").agg(F.min("settlement_date").alias("first_day"), F.max("settlement_date").alias("last_day"))
+    week = F.floor(F.date_diff("last_day", "settlement_date") / 7)
+    sums = (history.join(span, "shop_id").groupBy("shop_id", F.dayofweek("settlement_date").alias("dow"))
+            .agg(F.sum(F.col("settlement") * F.pow(F.lit(keep), week)).alias("weighted")))
+    future = (span.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_day"))
+              .withColumn("forecast_date", F.date_add("last_day", F.col("horizon_day")))
               .withColumn("dow", F.dayofweek("forecast_date")))
-    f = future.join(weekday, ["shop_id", "dow"], "left")
-    return f.select("shop_id", "forecast_date", "horizon_day",
-                    F.coalesce("dow_mean", F.lit(0.0)).alias("predicted_settlement"))
+    # How often the weekday came up from the first day to the last.
+    before = F.pmod(F.dayofweek("last_day") - F.col("dow"), F.lit(7))
+    times = F.floor((F.date_diff("last_day", "first_day") - before) / 7) + 1
+    weight = (1 - F.pow(F.lit(keep), times)) / (1 - keep)
+    return future.join(sums, ["shop_id", "dow"], "left").select(
+        "shop_id", "forecast_date", "horizon_day",
+        F.when(times > 0, F.coalesce(F.col("weighted") / weight, F.lit(0.0))).otherwise(0.0).alias("predicted_settlement"))

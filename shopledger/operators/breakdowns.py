@@ -2,9 +2,8 @@
 
 Counts are exact distinct order ids (never approximations). A distinct count
 is planned by Spark as two aggregation steps keyed first by the order id, so
-a hot status or buyer is spread over many tasks. Shares divide by a per-key
-total computed by a second small aggregate and joined back, instead of a
-window that would hold all of a shop's buyers in one task.
+a hot status or buyer is spread over many tasks. Shares divide by a
+window total over rows that are already aggregated, one per status or province.
 """
 
 from __future__ import annotations
@@ -83,3 +82,22 @@ def repeat_buyers(detail: DataFrame, by: Sequence[str] = SHOP) -> DataFrame:
     share = F.when(F.col("__orders") != 0,
                    F.col("__repeat_orders").cast("double") / F.col("__orders").cast("double"))
     return g.select(*by, "buyers", "repeat_buyers", share.alias("repeat_share"))
+
+
+def cohort_retention(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per shop, month of first purchase and months since: buyers of the cohort, those who bought, and their orders.
+
+    Purchases are reduced to one row per buyer, order and month first; the
+    first month is a minimum per buyer, so no shop or month meets in one task.
+    """
+    bought = (orders.select("shop_id", "order_id", F.trunc("settlement_date", "month").alias("month"))
+              .join(lines.where(F.col("buyer").isNotNull()).select("shop_id", "order_id", "buyer"), ["shop_id", "order_id"])
+              .distinct())
+    first = bought.groupBy("shop_id", "buyer").agg(F.min("month").alias("cohort_month"))
+    cohorts = first.groupBy("shop_id", "cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    offset = F.months_between("month", "cohort_month").cast("int")
+    active = (bought.join(first, ["shop_id", "buyer"]).groupBy("shop_id", "cohort_month", offset.alias("month_offset"))
+              .agg(F.countDistinct("buyer").alias("active_buyers"), F.countDistinct("order_id").alias("orders")))
+    return active.join(cohorts, ["shop_id", "cohort_month"]).select(
+        "shop_id", "cohort_month", "month_offset", "cohort_size", "active_buyers", "orders",
+        (F.col("active_buyers") / F.col("cohort_size")).alias("retention"))

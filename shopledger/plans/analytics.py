@@ -39,7 +39,8 @@ def return_risk_scores(spark: SparkSession, folder: str, start: dt.date = RISK_S
     """Scored lines with their labels, for evaluation: train before `start`, score from it."""
     inp = Inputs(spark, folder)
     x = risk.line_features(inp.lines, inp.orders())
-    train = x.where(F.col("first_settled") < F.lit(start))
+    # An order with payouts on both sides of the start is scored, so its label must not be learnt.
+    train = x.where(F.col("last_settled") < F.lit(start))
     score = x.where(F.col("last_settled") >= F.lit(start))
     scored, _ = risk.train_and_score(train, score)
     return scored

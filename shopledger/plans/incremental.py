@@ -61,7 +61,7 @@ class LedgerRefresh:
         costed = costs.with_costs(sku.sku_ledger(det.order_detail(day_orders, lines), DAILY),
                                   costs.resolve_costs(unit_costs))
         computed = finance.profit_and_loss(day_orders, costed, DAILY, rates)
-        ledger_plan.merge_into_ledger(self.spark, computed, self.ledger_path, run_id, self.scratch)
+        ledger_plan.merge_into_ledger(self.spark, computed, self.ledger_path, run_id)
 
     def commit(self, batch: DataFrame) -> None:
         """Record the batch's files as processed."""
@@ -69,6 +69,7 @@ class LedgerRefresh:
 
     def run(self, income: DataFrame, lines: DataFrame, unit_costs: DataFrame, rates: DataFrame) -> int:
         """One refresh over the income landed so far; returns the number of new files."""
+        sinks.finish_swaps(self.spark, self.ledger_path, ledger_plan.PARTITION, ledger_plan.TABLE_SCHEMA)
         run_id = ledger_plan.new_run_id()
         batch = self.claim(income, run_id)
         n = batch.count()

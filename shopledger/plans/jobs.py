@@ -37,12 +37,11 @@ def split_order_dates(income: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Income rows with `order_ts` parsed, and the rows whose order date cannot be read.
 
     Rows without an order date (adjustments) are kept with a null time. The
-    quarantine rows carry a `reason`. Repeated (source_file, source_row) rows
-    are copies of one workbook row and are kept once.
+    quarantine rows carry a `reason`.
     """
     parsed = income.withColumn("order_ts", parse_order_time("order_date"))
     bad = F.col("order_date").isNotNull() & F.col("order_ts").isNull()
-    good = parsed.where(~bad).dropDuplicates(["source_file", "source_row"])
+    good = parsed.where(~bad)
     quarantine = parsed.where(bad).withColumn("reason", F.lit("order_date is not 'YYYY-MM-DD HH:MM' "
                                                                "or 'DD/MM/YYYY HH:MM'"))
     return good, quarantine
@@ -131,7 +130,8 @@ def report_tables_write(spark: SparkSession, folder: str) -> DataFrame:
         "total_cost")
 
 
-def settlement_report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def settlement_report_job(spark: SparkSession, folder: str, out: str | None = None, ledger: str | None = None,
+                          rate: float | None = None) -> DataFrame:
     """The whole report of every income workbook, as one job.
 
     Validates both exports against their schemas, quarantines unreadable order
@@ -140,23 +140,30 @@ def settlement_report_job(spark: SparkSession, folder: str, out: str | None = No
     rows to the ledger (keyed by the report's settlement date). Figures use
     all order rows of the workbook; quarantined rows are kept aside for
     review, not dropped from the money.
+
+    Runs may share `out` and `ledger` (default: a folder in `out`). A run
+    replaces the report tables of its own shops and days and leaves the
+    others; its quarantine lies under its run id. Every run appends its rows
+    to the ledger, so a day reported twice has two rows there, the later one
+    standing. `rate` is a commission percent for all shops, in place of their
+    own.
     """
+    run_id = ledger_plan.new_run_id()
     out = out or run_folder(spark, "settlement-report")
     inp = Inputs(spark, folder)
     _, quarantine = split_order_dates(inp.income)
-    sinks.write_table(quarantine, os.path.join(out, "income_quarantine"))
+    sinks.append(quarantine.withColumn("run_id", F.lit(run_id)), os.path.join(out, "income_quarantine"), ("run_id",))
     orders = inp.orders()
     _, costed = write_report_tables(orders, inp.lines, inp.unit_costs, out)
     costed = costed.drop("report_settlement_date")
-    pnl = finance.profit_and_loss(orders, costed, REPORT, inp.shop_rates())
+    pnl = finance.profit_and_loss(orders, costed, REPORT, inp.shop_rates() if rate is None else rate)
     pnl = det.join_on_keys(pnl, report_dates(orders), REPORT, "left").withColumnRenamed("report_date",
                                                                                           "settlement_date")
-    pnl_path = os.path.join(out, "profit_and_loss")
     pnl = pnl.select(*REPORT_PNL_COLUMNS)
+    pnl_path = os.path.join(out, "profit_and_loss", run_id)
     sinks.write_table(pnl, pnl_path)
     written = sinks.read_back(spark, pnl_path, pnl)
-    ledger_path_out = os.path.join(out, "ledger")
-    ledger_plan.append_to_ledger(written.drop("source_file"), ledger_path_out, ledger_plan.new_run_id())
+    ledger_plan.append_to_ledger(written.drop("source_file"), ledger or os.path.join(out, "ledger"), run_id)
     return written.select(*REPORT_PNL_COLUMNS)
 
 

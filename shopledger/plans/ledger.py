@@ -51,21 +51,25 @@ def append_to_ledger(rows: DataFrame, path: str, run_id: str) -> None:
     sinks.append(_stamped(rows, run_id), path, PARTITION)
 
 
-def merge_into_ledger(spark: SparkSession, rows: DataFrame, path: str, run_id: str, scratch: str) -> None:
+def merge_into_ledger(spark: SparkSession, rows: DataFrame, path: str, run_id: str) -> None:
     """Merge profit-and-loss rows so each shop and day has exactly one row.
 
     Computed rows replace the day's earlier rows; days not computed keep their
     standing row (latest written); undated rows stay. Only date partitions that
     gain a computed row or hold repeated rows are rewritten. Re-running with
-    the same rows gives the same ledger.
+    the same rows gives the same ledger, also after a stop. The computed rows
+    are written beside the ledger first, so their figures are worked out once.
     """
+    sinks.finish_swaps(spark, path, PARTITION, TABLE_SCHEMA)
+    computed = f"{path}_computed/{run_id}"
+    sinks.write_table(_stamped(rows, run_id), computed)
+    rows = read_ledger(spark, computed)
     current = read_ledger(spark, path)
-    merged = led.merge_ledger(current, _stamped(rows, run_id)).drop("from_history")
+    merged = led.merge_ledger(current, rows).drop("from_history")
     repeated = led.duplicate_reports(current).select("settlement_date")
     touched = rows.select("settlement_date").unionByName(repeated).where(F.col("settlement_date").isNotNull())
     changed = merged.join(touched.distinct(), "settlement_date", "left_semi")
-    sinks.swap_in_partitions(spark, changed.select(*[f.name for f in TABLE_SCHEMA.fields]), path, PARTITION,
-                             scratch)
+    sinks.swap_in_partitions(spark, changed.select(*[f.name for f in TABLE_SCHEMA.fields]), path, PARTITION)
 
 
 # ---- queries ----------------------------------------------------------------------------------------
@@ -87,7 +91,7 @@ def ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(base, "ledger")
     ledger_from_history(inp.ledger, path)
     run_id = new_run_id()
-    merge_into_ledger(spark, reports.daily_profit_and_loss(spark, folder), path, run_id, base)
+    merge_into_ledger(spark, reports.daily_profit_and_loss(spark, folder), path, run_id)
     return read_ledger(spark, path).select(*OUTPUT_COLUMNS, (F.col("run_id") != run_id).alias("from_history"))
 
 

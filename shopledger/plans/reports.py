@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shopledger.operators import breakdowns, costs, detail as det, finance, quality, sku
 from shopledger.schema import DEFAULT_COMMISSION_RATE, FEE_COLUMNS
-from shopledger.sources import tables
+from shopledger.session import run_folder
+from shopledger.sources import sinks, tables
 
 SHOP = ("shop_id",)
 DAILY = ("shop_id", "settlement_date")
@@ -50,6 +51,10 @@ class Inputs:
     def unit_costs(self) -> DataFrame:
         return self._get("unit_costs")
 
+    @property
+    def unit_cost_periods(self) -> DataFrame:
+        return self._get("unit_cost_periods")
+
     @property
     def shops(self) -> DataFrame:
         return self._get("shops")
@@ -120,9 +125,10 @@ def sku_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return costs.sku_catalog(Inputs(spark, folder).lines).orderBy("shop_id", "sku")
 
 
-def unit_cost_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Resolved unit cost of every SKU sold, with where it came from."""
+def unit_cost_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Resolved unit cost of every SKU sold, with where it came from; unusable cost rows are written aside."""
     inp = Inputs(spark, folder)
+    sinks.write_table(costs.invalid_unit_costs(inp.unit_costs), out or run_folder(spark, "unit-cost-quarantine"))
     return costs.unit_cost_table(inp.lines, inp.unit_costs)
 
 
@@ -295,3 +301,15 @@ def monthly_fee_rates(spark: SparkSession, folder: str) -> DataFrame:
 def sku_monthly_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Completed units, settlement, cost of goods and margin per shop, SKU and settlement month."""
     return sku.sku_margin_report(Inputs(spark, folder).costed(MONTHLY), MONTHLY)
+
+
+def historical_cost_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shop day's cost of goods and profit at the unit costs that were valid on that day."""
+    inp = Inputs(spark, folder)
+    return finance.restated_profit(inp.orders(), inp.lines, inp.unit_cost_periods)
+
+
+def buyer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers by month of first purchase, and how many of them buy again in each later month."""
+    inp = Inputs(spark, folder)
+    return breakdowns.cohort_retention(inp.orders(), inp.lines)

@@ -352,3 +352,33 @@ SELECT shop_id, month, sku, completed_qty, sku_settlement, total_cost AS cost_of
          AS margin_ratio
 FROM sc
 """
+
+HISTORICAL_COST_RESTATEMENT = """
+WITH o AS (SELECT * FROM settlement_rows WHERE row_level = 'Order'),
+sold AS (SELECT o.shop_id, o.settlement_date, l.sku, l.quantity FROM o JOIN order_lines l USING (shop_id, order_id)
+         WHERE o.settlement > 0 AND l.sku IS NOT NULL),
+days AS (SELECT DISTINCT shop_id, settlement_date, sku FROM sold),
+cost AS (SELECT d.shop_id, d.settlement_date, d.sku, min(p.unit_cost) AS cost
+         FROM days d JOIN unit_cost_periods p ON d.shop_id = p.shop_id AND d.sku = p.sku AND p.valid_from <= d.settlement_date
+              AND (p.valid_to IS NULL OR p.valid_to >= d.settlement_date)
+         GROUP BY ALL HAVING min(p.unit_cost) = max(p.unit_cost) AND count(p.unit_cost) = count(*) AND min(p.unit_cost) >= 0),
+goods AS (SELECT shop_id, settlement_date, CAST(coalesce(sum(cost * quantity), 0) AS BIGINT) AS cost_of_goods,
+                 CAST(coalesce(sum(quantity) FILTER (cost IS NULL), 0) AS BIGINT) AS uncosted_qty
+          FROM sold LEFT JOIN cost USING (shop_id, settlement_date, sku) GROUP BY ALL),
+paid AS (SELECT shop_id, settlement_date, CAST(coalesce(sum(settlement), 0) AS BIGINT) AS settlement FROM o GROUP BY ALL)
+SELECT shop_id, settlement_date, settlement, coalesce(cost_of_goods, 0) AS cost_of_goods,
+       settlement - coalesce(cost_of_goods, 0) AS profit, coalesce(uncosted_qty, 0) AS uncosted_qty
+FROM paid LEFT JOIN goods USING (shop_id, settlement_date)
+"""
+
+BUYER_COHORT_RETENTION = """
+WITH b AS (SELECT o.shop_id, l.buyer, o.order_id, CAST(date_trunc('month', o.settlement_date) AS DATE) AS month
+           FROM settlement_rows o JOIN order_lines l USING (shop_id, order_id)
+           WHERE o.row_level = 'Order' AND l.buyer IS NOT NULL),
+f AS (SELECT shop_id, buyer, min(month) AS cohort_month FROM b GROUP BY ALL),
+c AS (SELECT shop_id, cohort_month, count(*) AS cohort_size FROM f GROUP BY ALL)
+SELECT shop_id, cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS month_offset, cohort_size,
+       count(DISTINCT buyer) AS active_buyers, count(DISTINCT order_id) AS orders, count(DISTINCT buyer) / cohort_size AS retention
+FROM b JOIN f USING (shop_id, buyer) JOIN c USING (shop_id, cohort_month)
+GROUP BY shop_id, cohort_month, month, cohort_size
+"""

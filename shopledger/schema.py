@@ -95,6 +95,14 @@ ORDER_LINES = _struct(
     ("landed_at", _TS),
 )
 
+UNIT_COST_PERIODS = _struct(
+    ("shop_id", _L),
+    ("sku", _S),
+    ("unit_cost", _L),
+    ("valid_from", _D),
+    ("valid_to", _D),
+)
+
 UNIT_COSTS = _struct(
     ("shop_id", _L),
     ("sku", _S),
@@ -123,6 +131,7 @@ TABLE_SCHEMAS = {
     "settlement_rows": SETTLEMENT_ROWS,
     "order_lines": ORDER_LINES,
     "unit_costs": UNIT_COSTS,
+    "unit_cost_periods": UNIT_COST_PERIODS,
     "shops": SHOPS,
     "ledger_history": LEDGER,
 }

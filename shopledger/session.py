@@ -29,6 +29,15 @@ BASE_CONF = {
 }
 
 
+def job_session(app: str = "shopledger") -> SparkSession:
+    """The session a job was submitted with: its master and settings stay, only the SQL settings jobs rely on are added."""
+    builder = SparkSession.builder.appName(app)
+    for k, v in BASE_CONF.items():
+        if k.startswith("spark.sql."):
+            builder = builder.config(k, v)
+    return builder.getOrCreate()
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "shopledger",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A local session with the job settings, for tests and single-machine runs."""

@@ -62,37 +62,62 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def _swap(spark: SparkSession, staged: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of `staged` in the table at `path`, so that a stop at any point loses nothing.
+
+    The new partitions are first written whole to `<path>_swaps`. If the run
+    stops while they replace the old ones, `finish_swaps` repeats the step
+    from that copy. It is removed once the table is complete.
+    """
+    staging = f"{path}_swaps/{uuid.uuid4().hex}"
+    write_table(staged, staging, partition_by)
+    overwrite_partitions(spark.read.schema(staged.schema).parquet(staging).select(*staged.columns), path, partition_by)
+    _remove_staging(spark, staging)
+
+
+def finish_swaps(spark: SparkSession, path: str, partition_by: Sequence[str], schema: T.StructType) -> None:
+    """Complete what an earlier run had staged for the table at `path` when it stopped.
+
+    Call it before reading the table. Copies that were not written whole are
+    passed over: the table was not touched yet. Copies put in place are
+    marked, not removed, as another run made them.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(f"{path}_swaps")
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return
+    file = spark._jvm.org.apache.hadoop.fs.Path
+    for status in fs.listStatus(root):
+        staging = status.getPath().toString()
+        if fs.exists(file(f"{staging}/_SUCCESS")) and not fs.exists(file(f"{staging}/_IN_PLACE")):
+            staged = spark.read.schema(schema).parquet(staging).select(*schema.names)
+            overwrite_partitions(staged, path, partition_by)
+            fs.create(file(f"{staging}/_IN_PLACE")).close()
+
+
 def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-                  partition_by: Sequence[str], schema: T.StructType, staging_root: str) -> None:
+                  partition_by: Sequence[str], schema: T.StructType) -> None:
     """Insert or replace rows by `keys`, rewriting only the partitions the updates touch.
 
-    The touched partitions are merged into a staged copy first and then swapped
-    in by dynamic partition overwrite, so the table is never read and
-    overwritten by the same step. Applying the same updates twice gives the
-    same table.
+    The updates are written down first, so that a streaming micro-batch is
+    computed once. Applying the same updates twice gives the same table, and
+    a stop at any point is made good by the next call.
     """
-    updates = updates.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    finish_swaps(spark, path, partition_by, schema)
+    batch = f"{path}_updates/{uuid.uuid4().hex}"
+    write_table(updates.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), batch)
+    updates = spark.read.schema(schema).parquet(batch)
     merged = updates
     if table_exists(spark, path):
         current = spark.read.schema(schema).parquet(path)
         touched = updates.select(*partition_by).distinct()
         kept = (current.join(touched, list(partition_by), "left_semi")
                 .join(updates.select(*keys), list(keys), "left_anti"))
-        merged = updates.unionByName(kept.select(*[f.name for f in schema.fields]))
-    staging = os.path.join(staging_root, f"upsert-{uuid.uuid4().hex}")
-    write_table(merged, staging, partition_by)
-    overwrite_partitions(spark.read.schema(schema).parquet(staging), path, partition_by)
-    _remove_staging(spark, staging)
+        merged = updates.unionByName(kept.select(*schema.names))
+    _swap(spark, merged, path, partition_by)
+    _remove_staging(spark, batch)
 
 
-def swap_in_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str],
-                       staging_root: str) -> None:
-    """Replace the partitions of `df` in the table at `path`, via a staged copy.
-
-    Needed when `df` is computed from the same table: the copy is written
-    first, then swapped in by dynamic partition overwrite, then removed.
-    """
-    staging = os.path.join(staging_root, f"swap-{uuid.uuid4().hex}")
-    write_table(df, staging, partition_by)
-    overwrite_partitions(spark.read.schema(df.schema).parquet(staging).select(*df.columns), path, partition_by)
-    _remove_staging(spark, staging)
+def swap_in_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of `df`, which may be computed from the same table, in the table at `path`."""
+    _swap(spark, df, path, partition_by)

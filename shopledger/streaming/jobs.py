@@ -22,10 +22,6 @@ from shopledger.functions import is_order_row, parse_order_time, status_of
 from shopledger.schema import ORDER_LINES, SETTLEMENT_ROWS
 from shopledger.sources import sinks
 
-# Rows of one workbook share their arrival time, and files land in arrival
-# order, so a watermark on arrival bounds the de-duplication state safely.
-ARRIVAL_WATERMARK = "7 days"
-
 INCOME_COLUMNS = ("source_file", "source_row", "shop_id", "row_level", "order_id", "order_ts", "settlement_date",
                   "settlement")
 
@@ -69,17 +65,14 @@ def income_ingest(spark: SparkSession, landing: str, out: str, checkpoints: str,
     """Land settlement rows continuously: typed rows by settlement date, unreadable dates aside.
 
     Two file-sink queries over the same landing folder (accepted rows and
-    quarantine), each with its own checkpoint. Repeated (source_file,
-    source_row) rows are dropped with state bounded by the arrival watermark.
+    quarantine), each with its own checkpoint. The checkpoint hands every
+    landed file to a query once, so no row is lost or written twice however
+    late it arrives, and no state is kept.
     """
     stream = read_landing(spark, landing, SETTLEMENT_ROWS, max_files_per_trigger)
     parsed = stream.withColumn("order_ts", parse_order_time("order_date"))
     bad = F.col("order_date").isNotNull() & F.col("order_ts").isNull()
-    good = (parsed.where(~bad)
-            .withColumn("__arrival", F.col("landed_at").cast("timestamp"))
-            .withWatermark("__arrival", ARRIVAL_WATERMARK)
-            .dropDuplicates(["source_file", "source_row", "__arrival"])
-            .drop("__arrival"))
+    good = parsed.where(~bad)
     quarantine = parsed.where(bad).withColumn("reason", F.lit("unreadable order_date"))
     q1 = (good.writeStream.format("parquet").partitionBy("settlement_date")
           .option("checkpointLocation", _checkpoint(checkpoints, "income"))
@@ -90,10 +83,9 @@ def income_ingest(spark: SparkSession, landing: str, out: str, checkpoints: str,
     return [q1, q2]
 
 
-def _upsert_sink(path: str, keys, partition_by, schema, staging: str):
+def _upsert_sink(path: str, keys, partition_by, schema):
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_by_key(batch.sparkSession, batch, path, keys, partition_by, schema,
-                            os.path.join(staging, str(batch_id)))
+        sinks.upsert_by_key(batch.sparkSession, batch, path, keys, partition_by, schema)
     return write
 
 
@@ -111,7 +103,7 @@ def daily_settlement_totals(spark: SparkSession, landing: str, out: str, checkpo
                    F.coalesce(F.sum("product_price"), F.lit(0)).alias("revenue"),
                    F.coalesce(F.sum("settlement"), F.lit(0)).alias("settlement")))
     sink = _upsert_sink(os.path.join(out, "daily_totals"), ["shop_id", "settlement_date"],
-                        ["settlement_date"], TOTALS_SCHEMA, os.path.join(out, "_staging_totals"))
+                        ["settlement_date"], TOTALS_SCHEMA)
     return (totals.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", _checkpoint(checkpoints, "daily_totals"))
             .trigger(availableNow=True).start())
@@ -131,7 +123,7 @@ def status_counts(spark: SparkSession, landing: str, out: str, checkpoints: str,
               .dropDuplicates(["shop_id", "status", "order_id"])
               .groupBy("shop_id", "status").agg(F.count(F.lit(1)).alias("orders")))
     sink = _upsert_sink(os.path.join(out, "status_counts"), ["shop_id", "status"], ["shop_id"],
-                        STATUS_SCHEMA, os.path.join(out, "_staging_status"))
+                        STATUS_SCHEMA)
     return (counts.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", _checkpoint(checkpoints, "status_counts"))
             .trigger(availableNow=True).start())
@@ -152,7 +144,7 @@ def late_file_alerts(spark: SparkSession, landing: str, out: str, checkpoints: s
     delay = F.date_diff(F.to_date("landed_at"), F.col("day"))
     alerts = per_file.where(delay >= min_delay_days).withColumn("alert_day", F.to_date("landed_at"))
     sink = _upsert_sink(os.path.join(out, "late_file_alerts"), ["source_file"], ["alert_day"],
-                        ALERT_SCHEMA, os.path.join(out, "_staging_alerts"))
+                        ALERT_SCHEMA)
     return (alerts.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", _checkpoint(checkpoints, "late_file_alerts"))
             .trigger(availableNow=True).start())

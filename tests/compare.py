@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("settlement_rows", "order_lines", "unit_costs", "shops", "ledger_history")
+TABLES = ("settlement_rows", "order_lines", "unit_costs", "unit_cost_periods", "shops", "ledger_history")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

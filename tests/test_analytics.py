@@ -89,4 +89,10 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark, sf001):
     flat = train.groupBy("shop_id").agg((F.sum("settlement") / F.countDistinct("settlement_date")).alias("flat"))
     e = j.join(flat, "shop_id").agg(F.sum(F.abs(F.col("predicted_settlement") - F.col("actual"))).alias("model"),
                                     F.sum(F.abs(F.col("flat") - F.col("actual"))).alias("flat")).first()
-    assert e["model"] <= e["flat"] * 1.1
+    assert e["model"] < e["flat"]
+
+
+def test_forecast_of_a_short_steady_history(spark):
+    history = spark.range(14).selectExpr("1L AS shop_id", "date_add(DATE'2025-01-01', CAST(id AS INT)) AS settlement_date",
+                                         "100L AS settlement")
+    assert {round(r["predicted_settlement"], 6) for r in ops.forecast_settlement(history).collect()} == {100.0}

@@ -44,6 +44,8 @@ CASES = [
     ("shop_profit_ranking", ()),
     ("monthly_fee_rates", ("rate",)),
     ("sku_monthly_margin", ("margin_ratio",)),
+    ("historical_cost_restatement", ()),
+    ("buyer_cohort_retention", ("retention",)),
 ]
 
 
