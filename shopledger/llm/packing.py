@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,12 @@ class WordTokenizer:
             return b"".join([self.known[w] for w in words])
 
 
+@cache
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker, so that later tasks find the words of earlier ones."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Token ids of every text, cut where they exceed `size`: (doc_id, piece, start, length, ids).
 
@@ -78,7 +85,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
     end = int(end_id).to_bytes(4, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = word_tokenizer(definition.value)
         for batch in slices(batches, "text"):
             rows, at, start, ids = [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):

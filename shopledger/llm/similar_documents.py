@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.llm.arrays import mix, shingle_sets, slices
@@ -110,12 +110,12 @@ def _may_link(shared_a: str, na: str, shared_b: str, nb: str):
 
 
 def _links_to_hubs(keys: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between each set and the hubs of its keys, at most six for each key.
+    """Links between each set and the hubs of its keys: at most six, those that share most keys with it.
 
     The first hub is the set with the fewest shingles of its own: the source
     of many edited copies has none. The others are chosen by a hash, for
-    copies whose source is missing. So a few comparisons per copy gather them
-    all, not one per pair.
+    copies whose source is missing. So a few comparisons per copy gather
+    them, not one per pair; links that this misses are found between groups.
     """
     ranks = [F.col("rare"), *(F.xxhash64("node", F.lit(i)) for i in range(1, HUBS))]
     hubs = keys.groupBy("key").agg(F.array_distinct(F.array(*(
@@ -126,8 +126,9 @@ def _links_to_hubs(keys: DataFrame, sets: DataFrame) -> DataFrame:
                                            F.explode("hubs").alias("hub"))
              .select("a", "na", "sa", "hub.*").toDF("a", "na", "sa", "b", "nb", "sb")
              .where((F.col("a") != F.col("b")) & _may_link("sa", "na", "sb", "nb"))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return _verified(pairs, sets)
+             .groupBy("a", "b").count())
+    closest = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
+    return _verified(pairs.withColumn("place", closest).where(f"place <= {HUBS}").select("a", "b"), sets)
 
 
 def _links_between_groups(keys: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
