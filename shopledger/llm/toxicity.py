@@ -64,29 +64,36 @@ def _any_of(logits: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return -np.expm1(-np.diff(calm))
 
 
-def fit(texts: pd.Series, toxic: pd.Series, epochs: int = 14, rate: float = 4.0, batch: int = 200) -> tuple[np.ndarray, float]:
+def fit(texts: pd.Series, toxic: pd.Series, epochs: int = 25, rate: float = 4.0, dropped: float = 0.5) -> tuple[np.ndarray, float]:
     """Learn n-gram embeddings and the softmax over their passage means together, by gradient descent.
 
     Only whole texts are labelled: a text counts as toxic when any of its
-    passages is, so the error of a toxic text falls on its worst passages.
+    passages is, so the error of a toxic text falls on its worst passages. In
+    each step a share `dropped` of the n-grams is left out, so that a word is
+    also known by the part of its n-grams that a misspelling keeps.
     Returns each bucket's embedding times the difference of the two softmax
     rows, which is all that scoring needs, and the bias.
     """
     random = np.random.default_rng(7)
+    batch = min(200, max(25, len(texts) // 16))
     embedding = random.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     softmax = random.normal(0, 0.5, (2, DIMENSIONS)).astype(np.float32)
     bias = -4.0
     seen, seen_softmax, seen_bias = np.full(1 << BUCKET_BITS, 1e-4, np.float32), np.full(DIMENSIONS, 1e-4), 1e-4
-    label = toxic.to_numpy(np.float64)
+    label, none = toxic.to_numpy(np.float64), np.zeros(1 << BUCKET_BITS, np.float32)
     for epoch in range(epochs):
         order = random.permutation(len(label))
         for i in range(0, len(order), batch):
             rows = order[i:i + batch]
             buckets, begins, owner = passages(pa.array(texts.iloc[rows], pa.string()))
+            _, size = _passage_means(buckets, begins, none)
+            for b in buckets:
+                b[random.random(len(b), np.float32) < dropped] = 0
             direction = softmax[1] - softmax[0]
             weight = embedding @ direction
             weight[0] = 0
-            mean, size = _passage_means(buckets, begins, weight)
+            mean, left = _passage_means(buckets, begins, weight)
+            mean *= left / np.maximum(size, 1)
             chance = 1 / (1 + np.exp(-(mean + bias)))
             whole = np.clip(_any_of(mean + bias, owner), 1e-6, 1 - 1e-6)
             error = np.where(label[rows] > 0, -(1 - whole) / whole, 1.0)
