@@ -213,12 +213,13 @@ def text_quality(docs: DataFrame) -> DataFrame:
     scored = stored(docs.mapInArrow(figures, f"doc_id {kind}, lang string, {columns}, log_perplexity double")
                     .withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")), "quality")
     good = scored.where("not base_failed")
+    # One row per language, like the models, so these tables go to every executor and no language meets in one task.
     middle = good.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))
-    spread = (good.join(middle, "lang").groupBy("lang", "middle")
+    spread = (good.join(F.broadcast(middle), "lang").groupBy("lang", "middle")
               .agg(F.percentile_approx(F.abs(F.col("log_perplexity") - F.col("middle")), 0.5, 10_000).alias("spread")))
     # A language whose texts all score alike still gets a band of some width.
     width = BAND * F.greatest("spread", F.lit(0.01)) * F.sqrt(1 + SHORT / F.col("word_chars"))
     inside = F.abs(F.col("log_perplexity") - F.col("middle")) <= width
-    return (scored.join(spread, "lang", "left")
+    return (scored.join(F.broadcast(spread), "lang", "left")
             .select("doc_id", *names, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
                     "log_perplexity"))
