@@ -100,10 +100,6 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(_linked("sa", "sb")).select("a", "b")
 
 
-def _close_in_size(a: str, b: str):
-    return (100 * F.col(a) >= PERCENT * F.col(b)) & (100 * F.col(b) >= PERCENT * F.col(a))
-
-
 def _may_link(shared_a: str, na: str, shared_b: str, nb: str):
     """Whether two sets can be linked, by their sizes and how many of their shingles any other set has."""
     return (100 + PERCENT) * F.least(shared_a, shared_b) >= PERCENT * (F.col(na) + F.col(nb))
@@ -147,7 +143,7 @@ def _links_between_groups(keys: DataFrame, sets: DataFrame, groups: DataFrame) -
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("total"))
     paged = (placed.join(sizes, "component")
              .withColumn("page", F.expr(f"pmod(xxhash64(node), 1 + total div {GROUP_SHINGLES})")))
-    in_page = paged.select("component", "page", "node", "n").distinct()
+    in_page = paged.select("component", "page", "node", "n", "shared").distinct()
     queries = paged.select("key", F.col("node").alias("q"), F.col("n").alias("nq"), F.col("shared").alias("sq"),
                            F.struct("members", "component").alias("from"))
     pages = (paged.groupBy("key", "component", "page", "members")
@@ -155,15 +151,15 @@ def _links_between_groups(keys: DataFrame, sets: DataFrame, groups: DataFrame) -
     asked = (queries.join(pages, "key")
              .where((F.col("from") < F.struct("members", "component"))
                     & _may_link("sq", "nq", "shared", "smallest"))
-             .select("q", "nq", "component", "page").distinct())
+             .select("q", "nq", "sq", "component", "page").distinct())
     asked = stored(asked, "queries")
     unions = (in_page.join(asked.select("component", "page").distinct(), ["component", "page"]).join(sets, "node").groupBy("component", "page")
               .agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union")))
     opened = (asked.join(unions, ["component", "page"])
               .join(sets.select(F.col("node").alias("q"), "shingles"), "q")
               .where(100 * F.size(F.array_intersect("shingles", "union")) >= PERCENT * F.col("nq"))
-              .select("q", "nq", "component", "page"))
-    pairs = (opened.join(in_page, ["component", "page"]).where(_close_in_size("nq", "n"))
+              .select("q", "nq", "sq", "component", "page"))
+    pairs = (opened.join(in_page, ["component", "page"]).where(_may_link("sq", "nq", "shared", "n"))
              .select(F.col("q").alias("a"), F.col("node").alias("b")))
     return _verified(pairs, sets)
 
