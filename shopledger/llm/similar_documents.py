@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.llm.arrays import mix, shingle_sets, slices
@@ -64,7 +64,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
 
-def _linked(a: str, b: str):
+def _linked(a: str, b: str | Column) -> Column:
     """Whether two shingle arrays are similar enough, in whole numbers."""
     both = F.size(F.array_intersect(a, b))
     return 100 * both >= PERCENT * (F.size(a) + F.size(b) - both)
@@ -100,9 +100,13 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(_linked("sa", "sb")).select("a", "b")
 
 
-def _may_link(shared_a: str, na: str, shared_b: str, nb: str):
+def _column(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def _may_link(shared_a: str, na: str, shared_b: str | Column, nb: str | Column) -> Column:
     """Whether two sets can be linked, by their sizes and how many of their shingles any other set has."""
-    return (100 + PERCENT) * F.least(shared_a, shared_b) >= PERCENT * (F.col(na) + F.col(nb))
+    return (100 + PERCENT) * F.least(shared_a, shared_b) >= PERCENT * (_column(na) + _column(nb))
 
 
 def _links_to_hubs(keys: DataFrame, sets: DataFrame) -> DataFrame:
@@ -153,15 +157,14 @@ def _links_between_groups(keys: DataFrame, sets: DataFrame, groups: DataFrame) -
                     & _may_link("sq", "nq", "shared", "smallest"))
              .select("q", "nq", "sq", "component", "page").distinct())
     asked = stored(asked, "queries")
-    unions = (in_page.join(asked.select("component", "page").distinct(), ["component", "page"]).join(sets, "node").groupBy("component", "page")
-              .agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union")))
-    opened = (asked.join(unions, ["component", "page"])
-              .join(sets.select(F.col("node").alias("q"), "shingles"), "q")
-              .where(100 * F.size(F.array_intersect("shingles", "union")) >= PERCENT * F.col("nq"))
-              .select("q", "nq", "sq", "component", "page"))
-    pairs = (opened.join(in_page, ["component", "page"]).where(_may_link("sq", "nq", "shared", "n"))
-             .select(F.col("q").alias("a"), F.col("node").alias("b")))
-    return _verified(pairs, sets)
+    pages = (in_page.join(asked.select("component", "page").distinct(), ["component", "page"]).join(sets, "node")
+             .groupBy("component", "page").agg(F.collect_list(F.struct("node", "n", "shared", "shingles")).alias("members"))
+             .withColumn("union", F.array_distinct(F.flatten("members.shingles"))))
+    opened = (asked.join(sets.select(F.col("node").alias("q"), "shingles"), "q").join(pages, ["component", "page"])
+              .where(100 * F.size(F.array_intersect("shingles", "union")) >= PERCENT * F.col("nq")))
+    # A page's members are connected already, so one link to any of them is enough.
+    found = F.filter("members", lambda m: _may_link("sq", "nq", m["shared"], m["n"]) & _linked("shingles", m["shingles"]))
+    return opened.select(F.col("q").alias("a"), F.get(found, F.lit(0))["node"].alias("b")).where("b is not null")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
