@@ -2,6 +2,7 @@
 
     spark-submit --master yarn --py-files shopledger.zip shopledger/__main__.py daily --exports /data/exports --out /data/reports/1
     python -m shopledger reports --exports /data/exports --out /data/reports/run-1
+    python -m shopledger workbook --income income.xlsx --orders orders.xlsx --shop 12 --costs /data/exports/unit_costs.parquet --out /data/reports/uploads --ledger /data/ledger
     python -m shopledger refresh --exports /data/exports --state /data/ledger
     python -m shopledger land    --exports /data/exports --out /data/landed
 
@@ -12,10 +13,12 @@ from __future__ import annotations
 
 import argparse
 
-from shopledger.plans import jobs
+from shopledger.plans import jobs, workbooks
 from shopledger.plans.incremental import LedgerRefresh
 from shopledger.plans.reports import Inputs
+from shopledger.schema import UNIT_COSTS
 from shopledger.session import job_session
+from shopledger.sources import tables
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -33,6 +36,14 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("refresh", help="merge newly landed income files into the ledger")
     p.add_argument("--exports", required=True)
     p.add_argument("--state", required=True, help="folder holding the ledger and the processed-file log")
+    p = sub.add_parser("workbook", help="report two uploaded workbooks and append the report to a ledger")
+    p.add_argument("--income", required=True, help="settlement workbook (.xlsx)")
+    p.add_argument("--orders", required=True, help="order workbook (.xlsx)")
+    p.add_argument("--shop", required=True, type=int, help="id of the shop that the workbooks belong to")
+    p.add_argument("--costs", required=True, help="unit-cost table (Parquet)")
+    p.add_argument("--rate", type=float, help="commission percent of this report")
+    p.add_argument("--out", required=True, help="folder of the report tables, shared by runs")
+    p.add_argument("--ledger", required=True, help="ledger to append to; created if it does not exist")
     args = parser.parse_args(argv)
 
     spark = job_session()
@@ -47,6 +58,10 @@ def main(argv: list[str] | None = None) -> int:
         income = jobs.land_income(inp.income, args.out).count()
         lines = jobs.land_order_lines(inp.lines, args.out).count()
         print(f"{income} income rows and {lines} order lines landed in {args.out}")
+    elif args.command == "workbook":
+        upload = workbooks.upload_of_files(spark, args.income, args.orders, args.shop, args.rate)
+        workbooks.report_uploads(upload, tables.read_table(spark, args.costs, UNIT_COSTS), args.out, args.ledger)
+        print(f"report of shop {args.shop} is in {args.ledger}, unless its workbooks were set aside in {args.out}")
     else:
         inp = Inputs(spark, args.exports)
         state = LedgerRefresh(spark, args.state)

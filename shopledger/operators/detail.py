@@ -76,8 +76,8 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def order_detail(orders: DataFrame, lines: DataFrame,
-                 line_columns: Sequence[str] = LINE_DETAIL_COLUMNS) -> DataFrame:
-    """Left-join order rows to their order lines on (shop_id, order_id).
+                 line_columns: Sequence[str] = LINE_DETAIL_COLUMNS, within: str = "shop_id") -> DataFrame:
+    """Left-join order rows to their order lines on (`within`, order_id).
 
     `orders` are order rows (see `order_rows`) and may carry extra report-key
     columns such as a month. Order ids compare as exact text and a null id
@@ -87,8 +87,8 @@ def order_detail(orders: DataFrame, lines: DataFrame,
     """
     line_cols = [status_of("order_status").alias("status") if c == "status" and "status" not in lines.columns
                  else F.col(c) for c in line_columns]
-    right = lines.select(F.col("shop_id").alias("__line_shop"), F.col("order_id").alias("__line_order"),
+    right = lines.select(F.col(within).alias("__line_within"), F.col("order_id").alias("__line_order"),
                          *line_cols)
     keep = [c for c in orders.columns if c not in line_columns]
-    cond = (orders["shop_id"] == right["__line_shop"]) & orders["order_id"].eqNullSafe(right["__line_order"])
+    cond = (orders[within] == right["__line_within"]) & orders["order_id"].eqNullSafe(right["__line_order"])
     return orders.join(right, cond, "left").select(*[orders[c] for c in keep], *[right[c] for c in line_columns])

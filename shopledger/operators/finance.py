@@ -38,26 +38,20 @@ def settlement_summary(orders: DataFrame, by: Sequence[str] = SHOP) -> DataFrame
                     "vat", "personal_income_tax")
 
 
-def rate_column(rate: "Rate") -> tuple[DataFrame | None, Column]:
-    """The commission percent as a column, and the table to join for it (if any).
+def with_rate(df: DataFrame, rate: Rate, by: Sequence[str] = SHOP) -> DataFrame:
+    """Attach the commission percent as `__rate`.
 
-    `rate` is one percent for every shop, or a table (shop_id, commission_rate)
-    whose null or missing rates fall back to the default.
+    `rate` is one percent for every report, or a table with `commission_rate`
+    and one or more columns of the report key (such as shop_id), whose null
+    or missing rates fall back to the default.
     """
     if isinstance(rate, DataFrame):
-        rates = rate.select("shop_id", F.col("commission_rate").alias("__rate"))
-        return rates, F.coalesce(F.col("__rate"), F.lit(DEFAULT_COMMISSION_RATE))
+        keys = [k for k in by if k in rate.columns]
+        df = df.join(rate.select(*keys, F.col("commission_rate").alias("__given_rate")), keys, "left")
+        return df.withColumn("__rate", F.coalesce("__given_rate", F.lit(DEFAULT_COMMISSION_RATE)))
     if not 0.0 <= float(rate) <= 100.0:
         raise ValueError(f"commission rate {rate} is outside 0-100")
-    return None, F.lit(float(rate))
-
-
-def with_rate(df: DataFrame, rate: "Rate") -> DataFrame:
-    """Attach the commission percent as `__rate`."""
-    rates, col = rate_column(rate)
-    if rates is not None:
-        df = df.join(rates, "shop_id", "left")
-    return df.withColumn("__rate", col)
+    return df.withColumn("__rate", F.lit(float(rate)))
 
 
 def _double(c: str) -> Column:
@@ -83,15 +77,12 @@ def profit_and_loss(orders: DataFrame, costed: DataFrame, by: Sequence[str] = SH
     per-SKU sum, so no order-dependent sum of doubles). A report key with
     order rows but no SKU keeps its row with zero cost and commission.
     """
-    p = join_on_keys(settlement_summary(orders, by), cost_totals(costed, by), by, "left")
-    rates, pct = rate_column(rate)
-    if rates is not None:
-        p = p.join(rates, "shop_id", "left")
+    p = with_rate(join_on_keys(settlement_summary(orders, by), cost_totals(costed, by), by, "left"), rate, by)
     cogs = F.coalesce("cost_of_goods", F.lit(0)).cast("long")
     profit = F.col("settlement") - cogs
     t = F.coalesce("__T", F.lit(0))
     commission = F.when(t > 0, profit.cast("double") * F.coalesce("__E", F.lit(0)).cast("double")
-                        / t.cast("double") * pct / F.lit(100.0)).otherwise(F.lit(0.0))
+                        / t.cast("double") * F.col("__rate") / F.lit(100.0)).otherwise(F.lit(0.0))
     return p.select(*by, "revenue", "settlement", "platform_fees", "vat", "personal_income_tax",
                     cogs.alias("cost_of_goods"), profit.alias("profit"), commission.alias("commission"))
 
@@ -109,13 +100,10 @@ def sku_commission(orders: DataFrame, costed: DataFrame, by: Sequence[str] = SHO
     w = Window.partitionBy(*by)
     s = costed.withColumns({"__T": F.sum("sku_settlement").over(w), "__cogs": F.sum("total_cost").over(w)})
     summary = orders.groupBy(*by).agg(sum0("settlement").alias("__settlement"))
-    s = join_on_keys(s, summary, by, "left")
-    rates, pct = rate_column(rate)
-    if rates is not None:
-        s = s.join(rates, "shop_id", "left")
+    s = with_rate(join_on_keys(s, summary, by, "left"), rate, by)
     profit = (F.coalesce("__settlement", F.lit(0)) - F.col("__cogs")).cast("double")
     share = F.when(F.col("__T") > 0, _double("sku_settlement") / _double("__T")).otherwise(F.lit(0.0))
-    commission = F.when(F.col("unit_cost") > 0, profit * share * pct / F.lit(100.0)).otherwise(F.lit(0.0))
+    commission = F.when(F.col("unit_cost") > 0, profit * share * F.col("__rate") / F.lit(100.0)).otherwise(F.lit(0.0))
     return s.select(*costed.columns, share.alias("settlement_share"), commission.alias("commission"))
 
 
@@ -201,3 +189,29 @@ def restated_profit(orders: DataFrame, lines: DataFrame, periods: DataFrame) ->
     return paid.join(goods, day, "left").select(
         *day, "settlement", goods_cost.alias("cost_of_goods"), (F.col("settlement") - goods_cost).alias("profit"),
         F.coalesce("uncosted_qty", F.lit(0)).alias("uncosted_qty"))
+
+
+def allocated_settlement(orders: DataFrame, lines: DataFrame, resolved_costs: DataFrame) -> DataFrame:
+    """Settlement, cost of goods and profit per shop and SKU, each order's payout split over its lines.
+
+    Lines share the payout by quantity (null and negative count 0), or evenly
+    if no line has any. The payout of an order without lines, or of lines
+    without a SKU, goes to the null SKU, so that a shop's rows add up to what
+    it was paid. Order rows and lines are shuffled once, on the order.
+    """
+    order = ["shop_id", "order_id"]
+    paid = orders.groupBy(*order).agg(sum0("settlement").alias("__paid"),
+                                      F.count_if(F.col("settlement") > 0).alias("__completed"))
+    same = Window.partitionBy(*order)
+    weight = F.greatest(F.coalesce("quantity", F.lit(0)), F.lit(0))
+    weighed = lines.select(*order, "sku", "quantity", weight.alias("__weight")).withColumns(
+        {"__weights": F.sum("__weight").over(same), "__lines": F.count(F.lit(1)).over(same)})
+    share = (F.when(F.col("__weights") > 0, _double("__weight") / _double("__weights"))
+             .otherwise(F.lit(1.0) / F.coalesce("__lines", F.lit(1))))
+    sold = (paid.join(weighed, order, "left").groupBy("shop_id", "sku")
+            .agg(sum0(F.col("quantity") * F.col("__completed")).alias("completed_qty"),
+                 F.sum(_double("__paid") * share).alias("allocated_settlement")))
+    goods = F.coalesce("unit_cost", F.lit(0)) * F.col("completed_qty")
+    return (sold.join(resolved_costs.select("shop_id", "sku", "unit_cost"), ["shop_id", "sku"], "left")
+            .select("shop_id", "sku", "completed_qty", "allocated_settlement", goods.alias("cost_of_goods"),
+                    (F.col("allocated_settlement") - goods).alias("profit")))

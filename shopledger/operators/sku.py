@@ -98,3 +98,30 @@ def sku_name_variants(lines: DataFrame) -> DataFrame:
             .groupBy("shop_id", "sku")
             .agg(F.count_distinct("product_name").alias("names"), F.count(F.lit(1)).alias("lines"))
             .where(F.col("names") >= 2))
+
+
+def skus_of_paid_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Distinct (shop_id, order_id, sku) of the orders that paid out more than 0."""
+    paid = orders.where(F.col("settlement") > 0).select("shop_id", "order_id")
+    return (lines.where(F.col("sku").isNotNull()).select("shop_id", "order_id", "sku")
+            .join(paid, ["shop_id", "order_id"], "left_semi").distinct())
+
+
+def pairs_bought_together(order_skus: DataFrame) -> DataFrame:
+    """Per shop and pair of SKUs: orders with both, with either, and the lift over chance.
+
+    `order_skus` holds each order's distinct SKUs. Pairs are formed inside an
+    order, so their number follows the orders' sizes, not a SKU's popularity.
+    Lift is orders_together x orders of the shop / (orders_a x orders_b).
+    """
+    order = ["shop_id", "order_id"]
+    a, b = (order_skus.withColumnRenamed("sku", name) for name in ("sku_a", "sku_b"))
+    together = (a.join(b, order).where(F.col("sku_a") < F.col("sku_b"))
+                .groupBy("shop_id", "sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    single = order_skus.groupBy("shop_id", "sku").agg(F.count(F.lit(1)).alias("orders"))
+    shops = order_skus.select(*order).distinct().groupBy("shop_id").agg(F.count(F.lit(1)).alias("__orders"))
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return (together.join(single.toDF("shop_id", "sku_a", "orders_a"), ["shop_id", "sku_a"])
+            .join(single.toDF("shop_id", "sku_b", "orders_b"), ["shop_id", "sku_b"]).join(shops, "shop_id")
+            .select("shop_id", "sku_a", "sku_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together").cast("double") * F.col("__orders") / chance).alias("lift")))

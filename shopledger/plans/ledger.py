@@ -1,7 +1,7 @@
 """The ledger as a Parquet table partitioned by settlement date, and its queries.
 
-Every ledger row records the run that wrote it (`run_id`) and when
-(`written_at`). Appending adds files; merging rewrites only the date
+Every ledger row records the run that wrote it (`run_id`), when
+(`written_at`) and, if it reports an upload, which (`upload_id`). Appending adds files; merging rewrites only the date
 partitions whose rows change, through a staged copy so the table is never
 read and overwritten by the same step.
 """
@@ -22,7 +22,8 @@ from shopledger.session import run_folder
 from shopledger.sources import sinks
 
 PARTITION = ("settlement_date",)
-TABLE_SCHEMA = T.StructType(LEDGER.fields + [T.StructField("run_id", T.StringType(), True)])
+TABLE_SCHEMA = T.StructType(LEDGER.fields + [T.StructField("run_id", T.StringType(), True),
+                                              T.StructField("upload_id", T.LongType(), True)])
 OUTPUT_COLUMNS = led.LEDGER_COLUMNS
 
 
@@ -34,16 +35,20 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(path)
 
 
+def _in_table_order(rows: DataFrame, run_id: str) -> DataFrame:
+    """Rows with the run's id, in table column order; rows without an `upload_id` get a null one."""
+    given = {"run_id": F.lit(run_id)} | ({} if "upload_id" in rows.columns else {"upload_id": F.lit(None)})
+    return rows.select(*[given.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMA.fields])
+
+
 def _stamped(rows: DataFrame, run_id: str) -> DataFrame:
-    """Ledger rows of this run, in table column order."""
-    rows = rows.withColumn("written_at", F.localtimestamp()).withColumn("run_id", F.lit(run_id))
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMA.fields])
+    """Ledger rows written by this run now."""
+    return _in_table_order(rows.withColumn("written_at", F.localtimestamp()), run_id)
 
 
 def ledger_from_history(history: DataFrame, path: str, run_id: str = "history") -> None:
     """Create the ledger table from earlier ledger rows, unchanged."""
-    rows = history.withColumn("run_id", F.lit(run_id))
-    sinks.write_table(rows.select(*[f.name for f in TABLE_SCHEMA.fields]), path, PARTITION)
+    sinks.write_table(_in_table_order(history, run_id), path, PARTITION)
 
 
 def append_to_ledger(rows: DataFrame, path: str, run_id: str) -> None:

@@ -55,6 +55,10 @@ class Inputs:
     def unit_cost_periods(self) -> DataFrame:
         return self._get("unit_cost_periods")
 
+    @property
+    def uploads(self) -> DataFrame:
+        return self._get("report_uploads")
+
     @property
     def shops(self) -> DataFrame:
         return self._get("shops")
@@ -313,3 +317,22 @@ def buyer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers by month of first purchase, and how many of them buy again in each later month."""
     inp = Inputs(spark, folder)
     return breakdowns.cohort_retention(inp.orders(), inp.lines)
+
+
+def sku_settlement_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each SKU's part of what its shop was really paid, with its cost of goods and profit."""
+    inp = Inputs(spark, folder)
+    return finance.allocated_settlement(inp.orders(), inp.lines, costs.resolve_costs(inp.unit_costs))
+
+
+def sku_pairs_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of SKUs found in the same paid orders, and how much more often than by chance.
+
+    The SKUs of each paid order are written down once, as the pairs and all
+    three order counts are taken from them.
+    """
+    inp = Inputs(spark, folder)
+    found = sku.skus_of_paid_orders(inp.orders(), inp.lines)
+    path = f"{run_folder(spark, 'order-skus')}/order_skus"
+    sinks.write_table(found, path)
+    return sku.pairs_bought_together(sinks.read_back(spark, path, found))

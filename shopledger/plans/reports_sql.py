@@ -382,3 +382,29 @@ SELECT shop_id, cohort_month, CAST(date_diff('month', cohort_month, month) AS IN
 FROM b JOIN f USING (shop_id, buyer) JOIN c USING (shop_id, cohort_month)
 GROUP BY shop_id, cohort_month, month, cohort_size
 """
+
+SKU_SETTLEMENT_ALLOCATION = """
+WITH o AS (SELECT row_number() OVER () AS id, shop_id, order_id, coalesce(settlement, 0) AS paid
+           FROM settlement_rows WHERE row_level = 'Order'),
+j AS (SELECT o.id, o.shop_id, o.paid, l.sku, l.quantity, greatest(coalesce(l.quantity, 0), 0) AS w
+      FROM o LEFT JOIN order_lines l ON o.shop_id = l.shop_id AND o.order_id = l.order_id),
+s AS (SELECT *, sum(w) OVER (PARTITION BY id) AS ws, count(*) OVER (PARTITION BY id) AS n FROM j),
+g AS (SELECT shop_id, sku, CAST(coalesce(sum(quantity) FILTER (paid > 0), 0) AS BIGINT) AS completed_qty,
+             sum(CASE WHEN ws > 0 THEN paid * (w / ws) ELSE paid / n END) AS allocated_settlement
+      FROM s GROUP BY shop_id, sku),
+c AS (SELECT shop_id, sku, min(unit_cost) AS cost FROM unit_costs GROUP BY shop_id, sku
+      HAVING count(*) = count(unit_cost) AND min(unit_cost) = max(unit_cost) AND min(unit_cost) >= 0)
+SELECT g.*, coalesce(cost, 0) * completed_qty AS cost_of_goods, allocated_settlement - coalesce(cost, 0) * completed_qty AS profit
+FROM g LEFT JOIN c ON g.shop_id = c.shop_id AND g.sku = c.sku
+"""
+
+SKU_PAIRS_BOUGHT_TOGETHER = """
+WITH k AS (SELECT DISTINCT l.shop_id, l.order_id, l.sku FROM order_lines l JOIN settlement_rows o USING (shop_id, order_id)
+           WHERE o.row_level = 'Order' AND o.settlement > 0 AND l.sku IS NOT NULL),
+n AS (SELECT shop_id, count(DISTINCT order_id) AS n FROM k GROUP BY ALL),
+s AS (SELECT shop_id, sku, count(*) AS orders FROM k GROUP BY ALL),
+p AS (SELECT a.shop_id, a.sku AS sku_a, b.sku AS sku_b, count(*) AS orders_together
+      FROM k a JOIN k b ON a.shop_id = b.shop_id AND a.order_id = b.order_id AND a.sku < b.sku GROUP BY ALL)
+SELECT p.*, a.orders AS orders_a, b.orders AS orders_b, orders_together * n / (a.orders * b.orders) AS lift
+FROM p JOIN n USING (shop_id) JOIN s a ON a.shop_id = p.shop_id AND a.sku = sku_a JOIN s b ON b.shop_id = p.shop_id AND b.sku = sku_b
+"""

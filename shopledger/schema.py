@@ -119,6 +119,18 @@ SHOPS = _struct(
     ("opened_on", _D),
 )
 
+# One row per report run of a seller: its two workbooks and the commission percent chosen for it.
+REPORT_UPLOADS = _struct(
+    ("upload_id", _L),
+    ("shop_id", _L),
+    ("commission_rate", _F),
+    ("uploaded_at", _TS),
+    ("income_file", _S),
+    ("income_workbook", T.BinaryType()),
+    ("orders_file", _S),
+    ("orders_workbook", T.BinaryType()),
+)
+
 LEDGER = _struct(
     ("shop_id", _L),
     ("settlement_date", _D),
@@ -134,4 +146,5 @@ TABLE_SCHEMAS = {
     "unit_cost_periods": UNIT_COST_PERIODS,
     "shops": SHOPS,
     "ledger_history": LEDGER,
+    "report_uploads": REPORT_UPLOADS,
 }

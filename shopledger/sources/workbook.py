@@ -1,15 +1,16 @@
 """Ingest raw `.xlsx` exports (settlement and order workbooks) as typed tables.
 
-Workbooks are listed and read as whole files (`binaryFile`); each executor
-task decodes its files' cell values with `zipfile` and an XML pull parser
-and emits text cells with their row position. Everything after that (type
-casts, header checks) is Spark expressions. A workbook cannot be split, so
-parallelism is across files.
+Workbooks come as whole files (`binaryFile`) or as a binary column of
+uploads; each executor task decodes its workbooks' cell values with `zipfile`
+and an XML pull parser and emits text cells with their row position.
+Everything after that (type casts, quarantine) is Spark expressions. A
+workbook cannot be split, so parallelism is across workbooks.
 
 Headers are matched after stripping surrounding spaces and Unicode NFC
-normalisation; cell values are not changed. Headers that are not known are
-kept per row in an `extra` map, and a workbook missing a required header
-fails with a message naming the file and every missing header.
+normalisation; cell text is not changed. Headers that are not known are kept
+per row in an `extra` map. When files are read, a missing header fails with a
+message naming the file and every missing header; among uploads, it rejects
+the one upload.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ import os
 import re
 import unicodedata
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -28,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopledger.schema import FEE_COLUMNS, ORDER_LINES, SETTLEMENT_ROWS
+from shopledger.schema import FEE_COLUMNS, ORDER_LINES, REPORT_UPLOADS, SETTLEMENT_ROWS
 
 # Settlement workbook: the sheet read and its headers, as the marketplace writes them.
 INCOME_SHEET = "Doanh thu"
@@ -63,6 +66,9 @@ INCOME_HEADERS = {
     "Thuế TNCN": "personal_income_tax",
 }
 
+# Fee columns that exports of sellers outside the platform's own programs lack.
+OPTIONAL_INCOME_COLUMNS = ("shipping_subsidy", "shipping_program_refund", "product_subsidy", "shipping_program_fee")
+
 # Order workbook: the first sheet is read; these are its headers.
 ORDER_HEADERS = {
     "Mã đơn hàng": "order_id",
@@ -78,9 +84,12 @@ ORDER_HEADERS = {
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_WHOLE = re.compile(r"-?\d+")
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 # Excel's day 0 for serial dates (the 1900 system, after its leap-year quirk).
 _SERIAL_EPOCH = "1899-12-30"
+# What reading a damaged, truncated, encrypted or foreign file as a workbook can raise.
+_UNREADABLE = (ValueError, LookupError, EOFError, RuntimeError, zipfile.BadZipFile, zlib.error, ElementTree.ParseError)
 
 
 def normalize_header(text: str) -> str:
@@ -95,6 +104,14 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
+def _number_text(value: str) -> str:
+    """A number cell as text; whole numbers as plain digits, however the file writes them (100.0, 1E5)."""
+    if _WHOLE.fullmatch(value):
+        return value
+    number = Decimal(value)
+    return str(int(number)) if number == number.to_integral_value() else value
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
@@ -151,63 +168,112 @@ def sheet_rows(content: bytes, sheet: str | None) -> Iterator[tuple[int, list[st
                             value = strings[int(value)]
                         elif kind == "b" and value is not None:
                             value = "TRUE" if value == "1" else "FALSE"
+                        elif kind in (None, "n") and value:
+                            value = _number_text(value)
                     cells[col] = value
                 el.clear()
                 width = max(cells) + 1 if cells else 0
                 yield position, [cells.get(i) for i in range(width)]
 
 
-def _decode(batches: Iterator[pd.DataFrame], sheet: str | None, headers: dict[str, str],
-            columns: list[str]) -> Iterator[pd.DataFrame]:
+def _sheet_table(content: bytes, sheet: str | None, headers: dict[str, str]) -> pd.DataFrame:
+    """One sheet's data rows as text cells: source_row (0-based below the header), extra, and the known columns."""
     wanted = {normalize_header(k): v for k, v in headers.items()}
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            rows = sheet_rows(bytes(content), sheet)
-            header_at, header = next(rows, (0, []))
-            names = [normalize_header(h) if h is not None else "" for h in header]
-            missing = sorted(h for h in wanted if h not in names)
-            if missing:
-                raise ValueError(f"{path}: missing headers {missing}")
-            out = {c: [] for c in ("path", "source_row", "extra", *columns)}
-            for position, row in rows:
-                if all(v is None or v == "" for v in row):
-                    continue
-                values = {c: None for c in columns}
-                extra = {}
-                for j, name in enumerate(names):
-                    cell = row[j] if j < len(row) else None
-                    cell = None if cell == "" else cell
-                    if name in wanted:
-                        values[wanted[name]] = cell
-                    elif name and cell is not None:
-                        extra[name] = cell
-                out["path"].append(path)
-                out["source_row"].append(position - header_at - 1)
-                out["extra"].append(json.dumps(extra, ensure_ascii=False))
-                for c in columns:
-                    out[c].append(values[c])
-            yield pd.DataFrame(out, columns=["path", "source_row", "extra", *columns])
+    rows = sheet_rows(content, sheet)
+    header_at, header = next(rows, (0, []))
+    names = [normalize_header(h) if h is not None else "" for h in header]
+    missing = sorted(h for h, c in wanted.items() if h not in names and c not in OPTIONAL_INCOME_COLUMNS)
+    if missing:
+        raise ValueError(f"missing headers {missing}")
+    out = {c: [] for c in ("source_row", "extra", *wanted.values())}
+    for position, row in rows:
+        if all(v is None or v == "" for v in row):
+            continue
+        values = dict.fromkeys(wanted.values())
+        extra = {}
+        for name, cell in zip(names, row):
+            if name in wanted:
+                values[wanted[name]] = cell or None
+            elif name and cell:
+                extra[name] = cell
+        out["source_row"].append(position - header_at - 1)
+        out["extra"].append(json.dumps(extra, ensure_ascii=False))
+        for c, cell in values.items():
+            out[c].append(cell)
+    return pd.DataFrame(out)
+
+
+def _text_schema(first: str, headers: dict[str, str]) -> str:
+    return f"{first}, source_row long, extra string, " + ", ".join(f"{c} string" for c in dict.fromkeys(headers.values()))
 
 
 def _raw(spark: SparkSession, path: str, sheet: str | None, headers: dict[str, str]) -> DataFrame:
+    """Text cells of every workbook under `path`, with the file's path and time; each file is read once."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(path))
-    columns = sorted(set(headers.values()))
-    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("source_row", T.LongType()),
-                           T.StructField("extra", T.StringType())]
-                          + [T.StructField(c, T.StringType()) for c in columns])
-    decoded = files.select("path", "content").mapInPandas(
-        lambda it: _decode(it, sheet, headers, columns), schema)
-    landed = files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
-    return decoded.join(landed, "path")
-
-
-def _money(c: str) -> Column:
-    """Whole-dong amount from cell text (numbers may be written with a trailing .0)."""
-    return F.col(c).try_cast("decimal(38,6)").cast("long")
-
-
-def _date(c: str) -> Column:
+             .option("recursiveFileLookup", "true").load(path)
+             .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"), "content"))
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file in batch.itertuples(index=False):
+                try:
+                    table = _sheet_table(bytes(file.content), sheet, headers)
+                except _UNREADABLE as e:
+                    raise ValueError(f"{file.path}: {e}") from e
+                yield table.assign(path=file.path, landed_at=file.landed_at)
+
+    return files.mapInPandas(decode, _text_schema("path string, landed_at timestamp_ntz", headers))
+
+
+def _upload_rows(upload) -> pd.DataFrame:
+    """Text cells of an upload's two workbooks, or one row with the `problem` that rejects it whole."""
+    tables = []
+    for kind, content, sheet, headers in (("income", upload.income_workbook, INCOME_SHEET, INCOME_HEADERS),
+                                          ("orders", upload.orders_workbook, None, ORDER_HEADERS)):
+        if content is None:
+            return pd.DataFrame({"problem": [f"no {kind} workbook"]})
+        try:
+            tables.append(_sheet_table(bytes(content), sheet, headers).assign(kind=kind))
+        except _UNREADABLE as e:
+            return pd.DataFrame({"problem": [f"{kind} workbook: {e}"]})
+    return pd.concat(tables, ignore_index=True)
+
+
+def upload_cells(uploads: DataFrame) -> DataFrame:
+    """Text cells of every upload's workbooks, one row per data row of either `kind` ('income' or 'orders').
+
+    `uploads` has the columns of REPORT_UPLOADS; all but the workbooks are
+    repeated on each row. If either workbook is absent or unreadable, or lacks
+    its sheet or a header, the upload gives a single row, whose `problem` says
+    why. Columns that the other kind has are null. Uploads are dealt over the
+    tasks first, as a few scan splits can hold thousands of workbooks.
+    """
+    given = [f for f in REPORT_UPLOADS.fields if not isinstance(f.dataType, T.BinaryType)]
+    first = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in given)
+    schema = _text_schema(f"{first}, kind string, problem string", INCOME_HEADERS | ORDER_HEADERS)
+    names = [part.split()[0] for part in schema.split(", ")]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for upload in batch.itertuples(index=False):
+                rows = _upload_rows(upload).assign(**{f.name: getattr(upload, f.name) for f in given})
+                rows = rows.reindex(columns=names).astype(object)
+                yield rows.where(rows.notna(), None)
+
+    return uploads.select(*REPORT_UPLOADS.names).repartition("upload_id").mapInPandas(decode, schema)
+
+
+def whole_number(c: str) -> Column:
+    """A money or quantity cell: digits with an optional minus; anything else is null (see `unreadable_numbers`)."""
+    return F.when(F.col(c).rlike(r"^-?[0-9]+\z"), F.col(c).try_cast("long"))
+
+
+def unreadable_numbers(columns: Sequence[str]) -> Column:
+    """Names of the `columns` whose cell holds something that is not a whole number."""
+    return F.array_compact(F.array(*[F.when(F.col(c).isNotNull() & whole_number(c).isNull(), F.lit(c)) for c in columns]))
+
+
+def date_cell(c: str) -> Column:
     """A date cell: ISO text, day-first text, or an Excel serial day number."""
     text = F.col(c)
     serial = F.date_add(F.lit(_SERIAL_EPOCH).cast("date"), text.try_cast("double").cast("int"))
@@ -219,32 +285,34 @@ def _file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]+)$", 1)
 
 
+INCOME_NUMBERS = ("product_price", "settlement", *FEE_COLUMNS)
+LINE_NUMBERS = ("quantity", "returned_qty")
+
+
+def shaped(schema: T.StructType, numbers: Sequence[str], **given: Column) -> list[Column]:
+    """Columns of `schema` from text cells: numbers and dates parsed, `given` ones as given, others as they are."""
+    made = {**{c: whole_number(c) for c in numbers}, "settlement_date": date_cell("settlement_date"), **given}
+    return [made.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
+
+
 def read_income_workbooks(spark: SparkSession, path: str, shop_id: int) -> DataFrame:
-    """Settlement workbooks under `path` as settlement rows of `shop_id`, plus `income_extra`."""
+    """Settlement workbooks under `path` as settlement rows of `shop_id`.
+
+    `income_extra` holds the cells of unknown headers and `unreadable` names
+    the amounts that are null because their cell holds no whole number.
+    """
     raw = _raw(spark, path, INCOME_SHEET, INCOME_HEADERS)
-    money = ("product_price", "settlement", *FEE_COLUMNS)
-    cols = {
-        "shop_id": F.lit(shop_id).cast("long"),
-        "source_file": _file_name(F.col("path")),
-        "source_row": F.col("source_row"),
-        "settlement_date": _date("settlement_date"),
-        **{c: _money(c) for c in money},
-    }
-    out = [cols.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in SETTLEMENT_ROWS.fields]
-    return raw.select(*out, F.from_json("extra", "map<string,string>").alias("income_extra"))
+    return raw.select(*shaped(SETTLEMENT_ROWS, INCOME_NUMBERS, shop_id=F.lit(shop_id), source_file=_file_name(F.col("path"))),
+                      F.from_json("extra", "map<string,string>").alias("income_extra"),
+                      unreadable_numbers(INCOME_NUMBERS).alias("unreadable"))
 
 
 def read_order_workbooks(spark: SparkSession, path: str, shop_id: int) -> DataFrame:
-    """Order workbooks under `path` as order lines of `shop_id`, plus `line_extra`."""
+    """Order workbooks under `path` as order lines of `shop_id`, plus `line_extra` and `unreadable`."""
     raw = _raw(spark, path, None, ORDER_HEADERS)
-    cols = {
-        "shop_id": F.lit(shop_id).cast("long"),
-        "line_source_file": _file_name(F.col("path")),
-        "quantity": _money("quantity"),
-        "returned_qty": _money("returned_qty"),
-    }
-    out = [cols.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in ORDER_LINES.fields]
-    return raw.select(*out, F.from_json("extra", "map<string,string>").alias("line_extra"))
+    return raw.select(*shaped(ORDER_LINES, LINE_NUMBERS, shop_id=F.lit(shop_id), line_source_file=_file_name(F.col("path"))),
+                      F.from_json("extra", "map<string,string>").alias("line_extra"),
+                      unreadable_numbers(LINE_NUMBERS).alias("unreadable"))
 
 
 def workbook_folder(root: str, shop_id: int) -> str:

@@ -46,6 +46,8 @@ CASES = [
     ("sku_monthly_margin", ("margin_ratio",)),
     ("historical_cost_restatement", ()),
     ("buyer_cohort_retention", ("retention",)),
+    ("sku_settlement_allocation", ("allocated_settlement", "profit")),
+    ("sku_pairs_bought_together", ("lift",)),
 ]
 
 
