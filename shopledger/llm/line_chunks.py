@@ -75,11 +75,13 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         found = list(_chunks(batch))
+        ids = batch.column("doc_id").take(pa.array([c[0] for c in found], pa.int64()))
         data, _ = text_bytes(batch.column("text"))
         data = data.tobytes()
         yield pa.RecordBatch.from_arrays(
-            [pa.array([c[3] for c in found], pa.int64()), pa.array([data[c[4]:c[5]] for c in found], pa.binary())],
-            ["hash", "body"])
+            [ids, pa.array([c[1] for c in found], pa.int32()), pa.array([c[3] for c in found], pa.int64()),
+             pa.array([data[c[4]:c[5]] for c in found], pa.binary())],
+            ["doc_id", "line", "hash", "body"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,16 +113,16 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("removed_lines")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    marks = stored(texts.mapInArrow(_marks, "doc_id long, line int, hash long"), "chunk-marks")
-    again = stored(marks.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
-                   .where("n > 1").select("hash", "first"), "chunks-again")
-    bodies = texts.mapInArrow(_bodies, "hash long, body binary").join(again.select("hash"), "hash")
-    different = (bodies.groupBy("hash").agg(F.min("body").alias("lo"), F.max("body").alias("hi"))
-                 .where("lo <> hi").select("hash"))
-    drop = (marks.join(again, "hash").where(F.struct("doc_id", "line") != F.col("first"))
-            .join(different, "hash", "left_anti").groupBy("doc_id")
+    # Copies are counted and compared byte for byte in one aggregate, which each task begins on its own rows.
+    again = stored(texts.mapInArrow(_bodies, "doc_id long, line int, hash long, body binary").groupBy("hash")
+                   .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "line")).alias("first"),
+                        F.min("body").alias("lo"), F.max("body").alias("hi"))
+                   .where("n > 1 and lo = hi").select("hash", "first"), "chunks-again")
+    drop = (texts.mapInArrow(_marks, "doc_id long, line int, hash long").join(again, "hash")
+            .where(F.struct("doc_id", "line") != F.col("first")).groupBy("doc_id")
             .agg(F.collect_set(F.struct("line", "hash")).alias("drop")))
-    drop = stored(drop, "chunks-to-drop").withColumnRenamed("doc_id", "__dropped_from")
+    # This table grows with the documents and is larger in memory than on disk, so it is never sent to all executors.
+    drop = stored(drop, "chunks-to-drop").withColumnRenamed("doc_id", "__dropped_from").hint("merge")
     joined = docs.join(drop, F.col("doc_id").cast("long") == F.col("__dropped_from"), "left").drop("__dropped_from")
     rest = [f for f in joined.schema.fields if f.name not in ("text", "drop")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest)
