@@ -229,11 +229,29 @@ def fanout_gap(spark: SparkSession, folder: str) -> DataFrame:
     return quality.fanout_gap(inp.orders(), inp.detail())
 
 
+def ranked(df: DataFrame, by: str) -> DataFrame:
+    """`df` with an int `rank` by falling `by`; equal values share a rank, nulls come last.
+
+    Rows are dealt out by ranges of `by`, so equal values meet in one task
+    and no task has all rows. A row's rank is its place in its range after
+    the rows of the ranges above. The ranges are written down first, because
+    Spark may cut them elsewhere when it computes them again.
+    """
+    order = F.col(by).desc()
+    path = run_folder(df.sparkSession, "ranges")
+    dealt = df.repartitionByRange(order).withColumn("__range", F.spark_partition_id())
+    sinks.write_table(dealt, path)
+    dealt = sinks.read_back(df.sparkSession, path, dealt)
+    above = (dealt.groupBy("__range").agg(F.count(F.lit(1)).alias("__rows"))
+             .withColumn("__above", F.sum("__rows").over(Window.orderBy("__range")) - F.col("__rows")))
+    place = F.rank().over(Window.partitionBy("__range").orderBy(order))
+    return (dealt.join(above, "__range").withColumn("rank", (F.col("__above") + place).cast("int"))
+            .select(*df.columns, "rank"))
+
+
 def shop_profit_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Shops ranked by profit over all input; equal profits share a rank."""
-    pnl = profit_and_loss(spark, folder).select("shop_id", "profit")
-    # The input has one row per shop, so this unpartitioned window sorts only shop count rows.
-    return pnl.withColumn("rank", F.rank().over(Window.orderBy(F.col("profit").desc())))
+    return ranked(profit_and_loss(spark, folder).select("shop_id", "profit"), "profit")
 
 
 def settlement_lag_stats(spark: SparkSession, folder: str) -> DataFrame:

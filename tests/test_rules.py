@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions import parse_order_time
 from shopledger.operators import breakdowns, costs, detail as det, finance, ledger, quality, sku
-from shopledger.plans import jobs
+from shopledger.plans import jobs, reports
 from shopledger.schema import APPROVED_RETURN, FEE_COLUMNS, ORDER_LINES, SETTLEMENT_ROWS, UNIT_COSTS
 
 SHOP = ("shop_id",)
@@ -343,3 +343,18 @@ def test_top_buyers_limits_before_the_shuffle(golden):
     df = breakdowns.top_buyers(golden["detail"])
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_ranks_over_several_ranges(spark):
+    values = [None, None, *(v % 37 for v in range(400)), *[50] * 200, -3]
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        df = reports.ranked(spark.createDataFrame(list(enumerate(values)), "shop_id long, profit long"), "profit")
+        got = {r["shop_id"]: r["rank"] for r in df.collect()}
+        assert reports.ranked(df.select("shop_id", "profit").limit(0), "profit").count() == 0
+    finally:
+        spark.conf.set(name, before)
+    known = [v for v in values if v is not None]
+    assert got == {i: 1 + (len(known) if v is None else sum(w > v for w in known)) for i, v in enumerate(values)}
