@@ -6,135 +6,179 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.arrays import LOWER_ASCII, mix, slices, span_hashes, text_bytes, window_hashes, word_spans
-from shopledger.llm.components import connected_components
+from shopledger.llm.arrays import LOWER_ASCII, slices, span_hashes, text_bytes, window_hashes, word_spans
 from shopledger.llm.stored import stored
 
-PERCENT = 80
-REACH = 5
-# Bands of one MinHash each: at similarity 0.8, 99 of 100 pairs share at least one of three.
-BANDS = np.array([0x51, 0xA7, 0x1F3], np.uint64)
 LEAST_WORDS = 20
+# Texts are compared by runs of this many words.
+RUN = 8
+# Of this many neighbouring runs the one with the smallest hash is looked up, so every 20 equal words share one.
+CHOICE = LEAST_WORDS - RUN + 1
+# Where texts part beside a shared run, all runs up to this far are compared, which crosses an edited word and some after it.
+AROUND = 32
+# Up to this many edited words in one place do not end a passage.
+EDITED = 3
+# Kinds of shared runs: found near a chosen one; chosen; chosen, and all texts go on alike up to the next chosen one.
+NEAR, CHOSEN, WHOLE = range(3)
+
+
+def _runs(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """(hash of each run of words, each text's first run, word starts, word ends, each text's first word, text offsets)."""
+    data, offsets = text_bytes(batch.column("text"))
+    starts, ends, first = word_spans(data, offsets)
+    hashes, runs = window_hashes(span_hashes(LOWER_ASCII[data], starts, ends), first, RUN)
+    return hashes, runs, starts, ends, first, offsets
 
 
-def paragraphs(column: pa.Array) -> tuple[np.ndarray, ...]:
-    """Cut texts into paragraphs: (row, first byte, end byte, words, hash), and the shingles (hashes, first of each paragraph).
-
-    A paragraph ends at a line feed and, inside a line, before a word whose
-    hash is the smallest of the eleven around it. So a passage is cut alike
-    in every text that holds it, whatever stands before and after.
-    """
-    data, offsets = text_bytes(column)
-    starts, ends, first = word_spans(data, offsets)
-    data = LOWER_ASCII[data]
-    words = span_hashes(data, starts, ends)
-    feeds = np.flatnonzero(data == 10)
-    begins = np.zeros(len(words) + 1, bool)
-    begins[np.searchsorted(starts, feeds)] = True
-    begins[first] = True
-    if len(words) > 2 * REACH:
-        around = np.lib.stride_tricks.sliding_window_view(words, 2 * REACH + 1)
-        lowest = around[:, REACH] == around.min(1)
-        # A run of one repeated word would otherwise be cut at every word.
-        lowest &= around[:, REACH] != around[:, REACH - 1]
-        begins[REACH:len(words) - REACH] |= lowest
-    begins[len(words)] = True
-    cut = np.flatnonzero(begins)
-    if len(cut) < 2:
-        none = np.zeros(0, np.int64)
-        return none, none, none, none, none.astype(np.uint64), none.astype(np.uint64), np.zeros(1, np.int64)
-    shingles, runs = window_hashes(words, cut)
-    size = np.diff(cut)
-    begin, end = starts[cut[:-1]], ends[cut[1:] - 1]
-    row = np.searchsorted(first, cut[:-1], "right") - 1
-    return row, begin, end, size, span_hashes(data, begin, end), shingles, runs
-
-
-def _with_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    row, begin, end, size, name, shingles, runs = paragraphs(batch.column("text"))
-    enough = np.flatnonzero(np.diff(runs) > 0)
-    return row[enough], begin[enough], end[enough], size[enough], name[enough].view(np.int64), shingles, runs, enough
-
-
-def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        row, begin, end, size, name, *_ = _with_shingles(batch)
-        _, offsets = text_bytes(batch.column("text"))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(row)), pa.array(begin - offsets[row]), pa.array(end - offsets[row]),
-             pa.array(size), pa.array(name)], ["doc_id", "start", "end", "n_words", "node"])
+def chosen_runs(hashes: np.ndarray) -> np.ndarray:
+    """The places of runs that have the smallest hash of some `CHOICE` neighbouring ones."""
+    if len(hashes) < CHOICE:
+        return np.zeros(0, np.int64)
+    least = np.lib.stride_tricks.sliding_window_view(hashes, CHOICE).min(1)
+    around = np.pad(least, CHOICE - 1)
+    return np.flatnonzero(np.lib.stride_tricks.sliding_window_view(around, CHOICE).max(1) == hashes)
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = np.zeros(0, np.int64)
+def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The chosen runs of each text; `before` and `after` are hashes of the text up to the neighbouring chosen ones."""
     for batch in slices(batches, "text"):
-        *_, name, shingles, runs, enough = _with_shingles(batch)
-        if not len(name):
-            continue
-        name, at = np.unique(name, return_index=True)
-        new = ~np.isin(name, seen)
-        seen = np.concatenate([seen, name[new]])
-        least = [np.minimum.reduceat(mix(shingles ^ b), runs[enough])[at][new] + b for b in mix(BANDS)]
+        hashes, runs, starts, ends, first, offsets = _runs(batch)
+        at = chosen_runs(hashes)
+        row = np.searchsorted(runs, at, "right") - 1
+        word = at - runs[row]
+        begin, end = starts[first[row] + word], ends[first[row] + word + RUN - 1]
+        last = np.append(row[1:] != row[:-1], True)[:len(row)]
+        head = np.append(True, last[:-1])[:len(row)]
+        data = LOWER_ASCII[text_bytes(batch.column("text"))[0]]
+        after = span_hashes(data, begin, np.where(last, offsets[row + 1], np.roll(end, -1))).astype(np.uint32).view(np.int32)
+        before = span_hashes(data, np.where(head, offsets[row], np.roll(begin, 1)), end).astype(np.uint32).view(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(least).view(np.int64)), pa.array(np.tile(name[new], len(BANDS)))], ["band", "node"])
+            [batch.column("doc_id").take(pa.array(row)), pa.array(word.astype(np.int32)), pa.array((begin - offsets[row]).astype(np.int32)),
+             pa.array((end - offsets[row]).astype(np.int32)), pa.array(hashes[at].view(np.int64)), pa.array(before), pa.array(after),
+             pa.array(head), pa.array(last)], ["doc_id", "word", "start", "end", "run", "before", "after", "head", "last"])
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All runs of words from `AROUND` before each place in `left` and up to `AROUND` after each in `right`."""
     for batch in slices(batches, "text"):
-        *_, name, shingles, runs, enough = _with_shingles(batch)
+        hashes, runs, starts, ends, first, offsets = _runs(batch)
+        steps = np.zeros(len(hashes) + 1, np.int64)
+        for side, low, high in (("left", -AROUND, 1), ("right", 0, AROUND + 1)):
+            places = batch.column(side)
+            row = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy(zero_copy_only=False))
+            at = runs[row] + places.flatten().to_numpy(zero_copy_only=False)
+            np.add.at(steps, np.clip(at + low, runs[row], runs[row + 1]), 1)
+            np.add.at(steps, np.clip(at + high, runs[row], runs[row + 1]), -1)
+        at = np.flatnonzero(np.cumsum(steps[:-1]))
+        row = np.searchsorted(runs, at, "right") - 1
+        word = at - runs[row]
+        begin, end = starts[first[row] + word] - offsets[row], ends[first[row] + word + RUN - 1] - offsets[row]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(name), pa.array([np.unique(shingles[runs[i]:runs[i + 1]]).view(np.int64) for i in enough],
-                                      pa.list_(pa.int64()))], ["node", "shingles"])
-
-
-def _edited(texts: DataFrame, placed: DataFrame) -> DataFrame:
-    """(node, component) of paragraphs that differ from another but share 0.8 of their shingles."""
-    band = Window.partitionBy("band")
-    pairs = (texts.mapInArrow(_bands, "band long, node long").withColumn("b", F.min("node").over(band))
-             .where("node <> b").select(F.col("node").alias("a"), "b").distinct())
-    pairs = stored(pairs, "paragraph-pairs")
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    holders = placed.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    shingles = stored(texts.join(holders, "doc_id", "left_semi").mapInArrow(_shingles, "node long, shingles array<long>")
-                      .join(nodes, "node", "left_semi").dropDuplicates(["node"]), "paragraph-shingles")
-    both = F.size(F.array_intersect("sa", "sb"))
-    links = (pairs.join(shingles.toDF("a", "sa"), "a").join(shingles.toDF("b", "sb"), "b")
-             .where(100 * both >= PERCENT * (F.size("sa") + F.size("sb") - both)).select("a", "b"))
-    return connected_components(links)
+            [batch.column("doc_id").take(pa.array(row)), pa.array(word.astype(np.int32)), pa.array(begin.astype(np.int32)),
+             pa.array(end.astype(np.int32)), pa.array(hashes[at].view(np.int64))], ["doc_id", "word", "start", "end", "run"])
+
+
+def _goes_on(word: np.ndarray, first: np.ndarray, first_word: np.ndarray) -> np.ndarray:
+    """Whether only edited words part each run from the next: the first document that has them goes on there too."""
+    step = np.diff(word)
+    return (step > 1) & (step <= RUN + EDITED) & (np.diff(first) == 0) & (np.abs(np.diff(first_word) - step) <= EDITED)
+
+
+def _joined(*runs: np.ndarray) -> Iterator[tuple]:
+    """(start, end, n_words, removed, first_doc_id) of a text's passages, from its shared runs in order."""
+    word, _, _, removed, first, first_word, _ = runs
+    # Edited words that later documents copied stand here first, but they belong to the passage around them.
+    again = np.flatnonzero(removed)
+    inside = np.zeros(len(word) + 1, np.int64)
+    edited = np.flatnonzero(_goes_on(word[again], first[again], first_word[again]))
+    inside[again[edited] + 1] += 1
+    inside[again[edited + 1]] -= 1
+    word, start, end, removed, first, first_word, kind = (r[np.cumsum(inside[:-1]) == 0] for r in runs)
+    cuts = np.flatnonzero((np.diff(word) > 1) & (kind[:-1] != WHOLE) & ~_goes_on(word, first, first_word)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(word)]):
+        if word[b - 1] + RUN - word[a] < LEAST_WORDS:
+            continue
+        turns = np.flatnonzero(np.diff(removed[a:b])) + a + 1
+        last_word, last_byte = -1, -1
+        for x, y in zip([a, *turns], [*turns, b]):
+            # Where a removed part and a kept one overlap, the words belong to the removed one.
+            from_word, from_byte, to_word, to_byte = word[x], start[x], word[y - 1] + RUN, end[y - 1]
+            if not removed[x]:
+                if last_word > from_word:
+                    from_word, from_byte = last_word, last_byte + 1
+                if y < b and word[y] < to_word:
+                    to_word, to_byte = word[y], start[y] - 1
+            if from_word < to_word:
+                yield from_byte, to_byte, to_word - from_word, removed[x], first[x:y].min()
+            last_word, last_byte = to_word, to_byte
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = batch.column("runs")
+        fields = [f.to_numpy(zero_copy_only=False) for f in lists.flatten().flatten()]
+        bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
+        ids, found = [], []
+        for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), bounds, bounds[1:]):
+            word, kind = fields[0][a:b], fields[-1][a:b]
+            order = np.lexsort((-kind, word))
+            order = order[np.append(True, np.diff(word[order]) > 0)]
+            # Between a chosen run and the next, where all texts go on alike, not every text was looked at.
+            chosen = np.maximum.accumulate(np.where(kind[order] > NEAR, np.arange(len(order)), 0))
+            order = order[(kind[order] > NEAR) | (kind[order][chosen] != WHOLE)]
+            new = list(_joined(*(f[a:b][order] for f in fields)))
+            ids += [doc_id] * len(new)
+            found += new
+        columns = list(zip(*found)) or [()] * 5
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                                         ["doc_id", "start", "end", "n_words", "removed", "first_doc_id"])
+
+
+def _shared(runs: DataFrame, *more: Column) -> DataFrame:
+    """(run, first, ...): the runs that several documents have, and where each stands first."""
+    return (runs.groupBy("run").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.min(F.struct("doc_id", "word")).alias("first"), *more)
+            .where("lo <> hi").drop("lo", "hi"))
+
+
+def _placed(found: DataFrame, kind: Column) -> DataFrame:
+    """(doc_id, r): each shared run's place, where it stands first, and its kind."""
+    return found.select("doc_id", F.struct(
+        "word", "start", "end", (F.struct("doc_id", "word") != F.col("first")).alias("removed"),
+        F.col("first.doc_id").alias("first_doc_id"), F.col("first.word").alias("first_word"), kind.alias("kind")).alias("r"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages found in more than one document: (doc_id, start, end, n_words, removed, first_doc_id).
 
-    `start` and `end` are byte offsets in the UTF-8 text. Texts are compared
-    by paragraphs of some ten words with five-word shingles; paragraphs that
-    are equal or share 0.8 of their shingles belong together, as do those
-    linked through others. Neighbouring paragraphs make one passage, and
-    those of 20 words or more are returned. In each group the paragraph with
-    the smallest doc_id, then the earliest, stays (`removed` is false);
-    `first_doc_id` says where. Null, empty and short texts have no passages.
-    Rows without a doc_id are left out. An empty table gives an empty result.
+    `start` and `end` are byte offsets in the UTF-8 text. Words are compared
+    in lower-case A-Z, and line feeds count as spaces. Every run of 20 words
+    or more that another document has is found, from its first word to its
+    last. Up to three edited words in one place do not end a passage. Of
+    equal words, those in the smallest doc_id, then the earliest, stay
+    (`removed` is false); `first_doc_id` says where. A passage of which an
+    earlier document has only a part is returned in parts, which can be
+    shorter than 20 words. Null, empty and short texts have no passages. Rows
+    without a doc_id are left out. An empty table gives an empty result.
+
+    Nothing is compared pair by pair: equal runs of eight words meet by their
+    hash, first a few of each text, then all of those where texts part.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"),
                                                     F.col("text").cast("string").alias("text"))
-    placed = stored(texts.mapInArrow(_placed, "doc_id long, start long, end long, n_words long, node long"), "paragraphs")
-    edited = _edited(texts, placed)
-    exact = placed.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"),
-                                        F.max("doc_id").alias("last_doc"))
-    named = exact.join(edited, "node", "left").where("n > 1 or component is not null")
-    named = stored(named.withColumn("component", F.coalesce("component", "node")), "repeated-paragraphs")
-    kept = (named.groupBy("component").agg(F.min("first").alias("kept"), F.max("last_doc").alias("last_doc"))
-            .where("kept.doc_id <> last_doc"))
-    found = (placed.join(named.select("node", "component"), "node").join(kept, "component")
-             .select("doc_id", "start", "end", "n_words", (F.struct("doc_id", "start") != F.col("kept")).alias("removed"),
-                     F.col("kept.doc_id").alias("first_doc_id")).distinct())
-    order = Window.partitionBy("doc_id").orderBy("start")
-    apart = F.coalesce((F.col("start") - F.lag("end").over(order) > 2) | (F.col("removed") != F.lag("removed").over(order)), F.lit(True))
-    return (found.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(order))
-            .groupBy("doc_id", "passage", "removed")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"),
-                 F.min("first_doc_id").alias("first_doc_id"))
-            .where(f"n_words >= {LEAST_WORDS}").select("doc_id", "start", "end", "n_words", "removed", "first_doc_id"))
+    chosen = stored(texts.mapInArrow(_chosen, "doc_id long, word int, start int, end int, run long, before int, after int, "
+                                              "head boolean, last boolean"), "chosen-runs")
+    parted = [(F.min(c) != F.max(c)).alias(f"{c}_parts") for c in ("before", "after")]
+    common = stored(chosen.drop("before", "after").join(_shared(chosen, *parted), "run")
+                    .select("doc_id", "word", "start", "end", "first", (F.col("before_parts") | F.col("head")).alias("left"),
+                            (F.col("after_parts") | F.col("last")).alias("right")), "shared-runs")
+    # Where all texts go on alike up to the next chosen run, the runs between need no look.
+    places = (common.where("left or right").groupBy("doc_id")
+              .agg(*(F.collect_list(F.when(F.col(side), F.col("word"))).alias(side) for side in ("left", "right"))))
+    near = stored(texts.join(places, "doc_id").mapInArrow(_near, "doc_id long, word int, start int, end int, run long"), "near-runs")
+    found = _placed(common, F.when(F.col("right"), CHOSEN).otherwise(WHOLE)).union(_placed(near.join(_shared(near), "run"), F.lit(NEAR)))
+    return (found.groupBy("doc_id").agg(F.collect_list("r").alias("runs"))
+            .mapInArrow(_passages, "doc_id long, start long, end long, n_words long, removed boolean, first_doc_id long"))

@@ -83,6 +83,24 @@ def test_shared_passages_are_found_inside_lines(spark):
         assert rows[r["doc_id"]].encode()[r["start"]:r["end"]].decode() in shared
 
 
+def test_whole_passages_are_found_across_lines_and_edited_words(spark):
+    shared = words(6, 60)
+    edited = [*shared[:30], "changed", *shared[31:]]
+    texts = [shared, edited, shared[:20]]
+    rows = {10: "short"}
+    for i, text in enumerate(texts):
+        for k, width in enumerate((4, 8, 60)):
+            lines = "\n".join(" ".join(text[j:j + width]) for j in range(0, len(text), width))
+            own = words(2000 + 10 * i + k, 80)
+            rows[100 + 10 * i + k] = f"{' '.join(own[:40])}\n{lines}\n{' '.join(own[40:])}"
+    found = passages.repeated_passages(docs(spark, rows)).collect()
+    assert sorted(r["doc_id"] for r in found) == sorted(set(rows) - {10})
+    for r in found:
+        text = rows[r["doc_id"]].encode()[r["start"]:r["end"]].decode().split()
+        assert text == texts[r["doc_id"] // 10 - 10] and r["n_words"] == len(text)
+        assert (r["removed"], r["first_doc_id"]) == (r["doc_id"] != 100, 100)
+
+
 def test_repeated_lines_go_and_the_first_stays(spark):
     block = [" ".join(words(i, 12)) for i in range(12)]
     own = {i: [" ".join(words(500 + 10 * i + k, 9)) for k in range(4)] for i in range(4)}
