@@ -1,4 +1,4 @@
-"""Removal of passages of several lines that occur again anywhere in the corpus."""
+"""Removal of passages of several lines, or of one long line, that occur again anywhere in the corpus."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.arrays import mix, slices, span_hashes, text_bytes
+from shopledger.llm.arrays import slices, span_hashes, text_bytes
 from shopledger.llm.stored import stored
 
-LEAST_LINES = 2
-CUT_ONE_IN = np.uint64(2)
+# A line of this many bytes is a passage by itself.
+LONG_LINE = 100
 
 
 def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -30,37 +30,24 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, first
 
 
-def chunk_bounds(lines: np.ndarray) -> list[int]:
-    """Where to cut a text with these line hashes: chunk k holds lines bounds[k] up to bounds[k + 1].
+def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """(row, first line, line after the last, hash, first byte, byte after the last) of every two neighbouring lines and every long one.
 
-    A cut follows a line when a hash of that line and the one before says so,
-    so the same passage is cut alike wherever it stands. A chunk has at least
-    two lines; a last single line joins the chunk before it.
+    Blank lines do not count, but belong to the chunk that they stand in.
+    Chunks overlap, so those of a passage cover it whatever stands around it.
     """
-    rolling = lines.copy()
-    rolling[1:] += lines[:-1] * np.uint64(3)
-    bounds = [0]
-    for cut in (np.flatnonzero(mix(rolling) % CUT_ONE_IN == 0) + 1).tolist():
-        if cut - bounds[-1] >= LEAST_LINES and len(lines) - cut >= LEAST_LINES:
-            bounds.append(cut)
-    return [*bounds, len(lines)]
-
-
-def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, int, int]]:
-    """(row, first line, line after the last, hash, first byte, byte after the last) of chunks with two lines or more."""
     data, offsets = text_bytes(batch.column("text"))
     starts, ends, first = line_spans(data, offsets)
-    hashes = span_hashes(data, starts, ends)
-    found = []
-    for row in range(batch.num_rows):
-        a = int(first[row])
-        bounds = chunk_bounds(hashes[a:first[row + 1]])
-        found += [(row, x, y, a + x, a + y - 1) for x, y in zip(bounds, bounds[1:]) if y - x >= LEAST_LINES]
-    if not found:
-        return
-    row, x, y, head, tail = np.array(found).T
+    inked = np.concatenate([[0], np.cumsum(data > 32)])
+    lines = np.flatnonzero(inked[ends] > inked[starts])
+    owner = np.searchsorted(first, lines, "right") - 1
+    pairs = np.flatnonzero(owner[1:] == owner[:-1])
+    long = lines[ends[lines] - starts[lines] >= LONG_LINE]
+    head, tail = np.concatenate([lines[pairs], long]), np.concatenate([lines[pairs + 1], long])
+    row = np.searchsorted(first, head, "right") - 1
     begin, end = starts[head], ends[tail]
-    yield from zip(*(v.tolist() for v in (row, x, y, span_hashes(data, begin, end).view(np.int64), begin, end)))
+    yield from zip(*(v.tolist() for v in (row, head - first[row], tail + 1 - first[row],
+                                          span_hashes(data, begin, end).view(np.int64), begin, end)))
 
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,11 +76,13 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, removed = batch.column("text").to_pylist(), [0] * batch.num_rows
         drop = [{(d["line"], d["hash"]) for d in x or ()} for x in batch.column("drop").to_pylist()]
         if any(drop):
-            for row, x, y, name, _, _ in reversed(list(_chunks(batch))):
+            gone: dict[int, set[int]] = {}
+            for row, x, y, name, _, _ in _chunks(batch):
                 if (x, name) in drop[row]:
-                    lines = texts[row].split("\n")
-                    texts[row] = "\n".join(lines[:x] + lines[y:])
-                    removed[row] += y - x
+                    gone.setdefault(row, set()).update(range(x, y))
+            for row, lines in gone.items():
+                texts[row] = "\n".join(line for i, line in enumerate(texts[row].split("\n")) if i not in lines)
+                removed[row] = len(lines)
         names = [n for n in batch.schema.names if n not in ("text", "drop")]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(n) for n in names), pa.array(texts, pa.string()), pa.array(removed, pa.int32())],
@@ -103,10 +92,10 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """`docs` with repeated passages cut out of `text`, and how many lines each text lost (`removed_lines`).
 
-    Texts are cut into chunks of two lines or more at places that depend only
-    on the lines around them. When a chunk occurs again, byte for byte, in
-    any text, the occurrence with the smallest doc_id (then the earliest in
-    its text) stays and the others go. Other columns are kept; one named
+    A passage has two lines or more, blank ones not counted, or one line of
+    100 bytes or more. When it occurs again, byte for byte, in any text, all
+    its lines go there; they stay where they stand first, by doc_id and then
+    by their place in the text. Other columns are kept; one named
     `removed_lines` is replaced. Null and empty texts stay as they are, so do
     rows without a doc_id. Rows that share a doc_id and a text are one
     occurrence. An empty table gives an empty result.

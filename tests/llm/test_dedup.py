@@ -114,6 +114,18 @@ def test_repeated_lines_go_and_the_first_stays(spark):
         assert Counter(rows[i].split("\n")) - Counter(left) <= Counter(block)
 
 
+def test_short_repeated_passages_go_whole(spark):
+    rows, left = {}, {}
+    for n in range(1, 7):
+        block = [" ".join(words(3000 + 10 * n + k, 30 if n == 1 else 9)) for k in range(n)]
+        for i in range(4):
+            own = [" ".join(words(4000 + 100 * n + 10 * i + k, 9)) for k in range(4)]
+            rows[10 * n + i] = "\n".join([*own[:2], *block, *own[2:]])
+            left[10 * n + i] = "\n".join(own) if i else rows[10 * n]
+    found = line_chunks.without_repeated_chunks(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == left
+
+
 def test_leaks_equal_brute_force(spark, texts):
     items = {1: " ".join(texts[300].split()[5000:5040]), 2: texts[100], 3: "One", 4: None, 5: " ".join(words(77, 20))}
     inside = items[5].split()
