@@ -101,6 +101,17 @@ def test_whole_passages_are_found_across_lines_and_edited_words(spark):
         assert (r["removed"], r["first_doc_id"]) == (r["doc_id"] != 100, 100)
 
 
+def test_passages_meet_beside_a_phrase_that_many_texts_have(spark):
+    phrase = words(7, 9)
+    rows = {10: "short"} | {100 + i: " ".join([*words(5000 + i, 30), *phrase, *words(5100 + i, 30)]) for i in range(30)}
+    for k in range(8):
+        shared = [*words(5200 + k, 25), *phrase, *words(5300 + k, 25)]
+        for i in (200 + k, 300 + k):
+            rows[i] = " ".join([*words(5400 + i, 30), *shared[:12], f"edit{i}", *shared[13:], *words(5900 + i, 30)])
+    found = {r["doc_id"] for r in passages.repeated_passages(docs(spark, rows)).collect()}
+    assert found == {i + k for i in (200, 300) for k in range(8)}
+
+
 def test_repeated_lines_go_and_the_first_stays(spark):
     block = [" ".join(words(i, 12)) for i in range(12)]
     own = {i: [" ".join(words(500 + 10 * i + k, 9)) for k in range(4)] for i in range(4)}
