@@ -37,8 +37,7 @@ class LedgerRefresh:
 
     def start_from(self, history: DataFrame) -> None:
         """Create the ledger from earlier ledger rows, once."""
-        if not sinks.table_exists(self.spark, self.ledger_path):
-            ledger_plan.ledger_from_history(history, self.ledger_path)
+        ledger_plan.begin_ledger(history, self.ledger_path)
 
     def processed(self) -> DataFrame:
         if sinks.table_exists(self.spark, self.log_path):
@@ -69,7 +68,7 @@ class LedgerRefresh:
 
     def run(self, income: DataFrame, lines: DataFrame, unit_costs: DataFrame, rates: DataFrame) -> int:
         """One refresh over the income landed so far; returns the number of new files."""
-        sinks.finish_swaps(self.spark, self.ledger_path, ledger_plan.PARTITION, ledger_plan.TABLE_SCHEMA)
+        ledger_plan.finish_merges(self.spark, self.ledger_path)
         run_id = ledger_plan.new_run_id()
         batch = self.claim(income, run_id)
         n = batch.count()

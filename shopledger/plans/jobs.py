@@ -27,6 +27,8 @@ INCOME_COLUMNS = ("source_file", "source_row", "shop_id", "row_level", "order_id
                   "product_price", "settlement")
 LINE_COLUMNS = ("shop_id", "line_source_file", "order_id", "order_status", "status", "sku", "quantity",
                 "return_status", "returned_qty", "province", "buyer")
+# What a report's order detail keeps of an order row. Fees are summed over the order rows, never over the detail.
+DETAIL_ORDER_COLUMNS = ("source_file", "source_row", "shop_id", "order_id", "settlement_date", "product_price", "settlement")
 REPORT_PNL_COLUMNS = ("source_file", "shop_id", "settlement_date", "revenue", "settlement", "platform_fees", "vat",
                       "personal_income_tax", "cost_of_goods", "profit", "commission")
 
@@ -110,7 +112,7 @@ def write_report_tables(orders: DataFrame, lines: DataFrame, unit_costs: DataFra
     spark = orders.sparkSession
     # The report date is attached to the order rows, before the detail join,
     # so only the (smaller) order rows meet the per-file dates table.
-    dated = det.join_on_keys(orders, report_dates(orders), REPORT, "left")
+    dated = det.join_on_keys(orders.select(*DETAIL_ORDER_COLUMNS), report_dates(orders), REPORT, "left")
     detail = det.order_detail(dated.withColumnRenamed("report_date", "report_settlement_date"), lines)
     part = ("shop_id", "report_settlement_date")
     detail_path, ledger_path = os.path.join(out, "order_detail"), os.path.join(out, "sku_ledger")
@@ -181,7 +183,7 @@ def all_shops_daily_report_job(spark: SparkSession, folder: str, out: str | None
     inp = Inputs(spark, folder)
     orders = inp.orders()
     sinks.write_table(costs.invalid_unit_costs(inp.unit_costs), os.path.join(out, "unit_cost_quarantine"))
-    detail = det.order_detail(orders, inp.lines)
+    detail = det.order_detail(orders.select(*DETAIL_ORDER_COLUMNS), inp.lines)
     sinks.write_table(detail, os.path.join(out, "order_detail"), ("settlement_date",))
     detail = sinks.read_back(spark, os.path.join(out, "order_detail"), detail)
 

@@ -3,7 +3,9 @@
 Every ledger row records the run that wrote it (`run_id`), when
 (`written_at`) and, if it reports an upload, which (`upload_id`). Appending adds files; merging rewrites only the date
 partitions whose rows change, through a staged copy so the table is never
-read and overwritten by the same step.
+read and overwritten by the same step. A merge that stopped half-way is
+completed before anything else is read or written, so no order of stops,
+appends and merges loses a row. One run at a time may write to a ledger.
 """
 
 from __future__ import annotations
@@ -51,8 +53,22 @@ def ledger_from_history(history: DataFrame, path: str, run_id: str = "history")
     sinks.write_table(_in_table_order(history, run_id), path, PARTITION)
 
 
+def finish_merges(spark: SparkSession, path: str) -> None:
+    """Complete a merge of the ledger at `path` that stopped half-way, if there is one."""
+    sinks.finish_swaps(spark, path, PARTITION, TABLE_SCHEMA)
+
+
+def begin_ledger(history: DataFrame, path: str) -> None:
+    """Start the ledger at `path` from earlier rows, unless there is one. A stop leaves none of them or lets the next call add the rest."""
+    spark = history.sparkSession
+    finish_merges(spark, path)
+    if not sinks.table_exists(spark, path):
+        sinks.swap_in_partitions(spark, _in_table_order(history, "history"), path, PARTITION)
+
+
 def append_to_ledger(rows: DataFrame, path: str, run_id: str) -> None:
     """Append profit-and-loss rows; a day already present gets a second row."""
+    finish_merges(rows.sparkSession, path)
     sinks.append(_stamped(rows, run_id), path, PARTITION)
 
 
@@ -64,17 +80,19 @@ def merge_into_ledger(spark: SparkSession, rows: DataFrame, path: str, run_id: s
     gain a computed row or hold repeated rows are rewritten. Re-running with
     the same rows gives the same ledger, also after a stop. The computed rows
     are written beside the ledger first, so their figures are worked out once.
+    Only the days of the two are read whole; the rest of the ledger is read
+    for its keys and figures, to find repeated rows.
     """
-    sinks.finish_swaps(spark, path, PARTITION, TABLE_SCHEMA)
+    finish_merges(spark, path)
     computed = f"{path}_computed/{run_id}"
     sinks.write_table(_stamped(rows, run_id), computed)
     rows = read_ledger(spark, computed)
     current = read_ledger(spark, path)
-    merged = led.merge_ledger(current, rows).drop("from_history")
     repeated = led.duplicate_reports(current).select("settlement_date")
-    touched = rows.select("settlement_date").unionByName(repeated).where(F.col("settlement_date").isNotNull())
-    changed = merged.join(touched.distinct(), "settlement_date", "left_semi")
-    sinks.swap_in_partitions(spark, changed.select(*[f.name for f in TABLE_SCHEMA.fields]), path, PARTITION)
+    touched = rows.select("settlement_date").unionByName(repeated).where(F.col("settlement_date").isNotNull()).distinct()
+    # The days are the table's partitions, so this join lets Spark skip the files of all others.
+    merged = led.merge_ledger(current.join(touched, "settlement_date", "left_semi"), rows.where("settlement_date is not null"))
+    sinks.swap_in_partitions(spark, merged.select(*[f.name for f in TABLE_SCHEMA.fields]), path, PARTITION)
 
 
 # ---- queries ----------------------------------------------------------------------------------------

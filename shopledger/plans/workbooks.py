@@ -68,6 +68,7 @@ def report_uploads(uploads: DataFrame, unit_costs: DataFrame, out: str, ledger:
     is that of its first order row. An upload without order rows gets none.
     """
     spark, run_id = uploads.sparkSession, ledger_plan.new_run_id()
+    ledger_plan.finish_merges(spark, ledger)
     if sinks.table_exists(spark, ledger):
         reported = ledger_plan.read_ledger(spark, ledger).where(F.col("upload_id").isNotNull()).select("upload_id")
         uploads = uploads.join(reported, "upload_id", "left_anti")
@@ -113,7 +114,6 @@ def workbook_report_job(spark: SparkSession, folder: str, out: str | None = None
     inp = Inputs(spark, folder)
     out = out or run_folder(spark, "workbook-report")
     ledger = ledger or os.path.join(out, "ledger")
-    if not sinks.table_exists(spark, ledger):
-        ledger_plan.ledger_from_history(inp.ledger, ledger)
+    ledger_plan.begin_ledger(inp.ledger, ledger)
     report_uploads(inp.uploads, inp.unit_costs, out, ledger)
     return ledger_plan.read_ledger(spark, ledger).select("upload_id", "shop_id", "settlement_date", *PNL_COLUMNS)

@@ -50,9 +50,15 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 
 def _remove_staging(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that the calling step created itself moments before."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+    """Delete a staging folder that the calling step created itself moments before.
+
+    Its `_SUCCESS` mark goes first: a copy that a stop leaves half deleted
+    then no longer counts as whole, and `finish_swaps` passes it over.
+    """
+    file = spark._jvm.org.apache.hadoop.fs.Path
+    fs = file(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.delete(file(f"{path}/_SUCCESS"), False)
+    fs.delete(file(path), True)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -78,8 +84,9 @@ def _swap(spark: SparkSession, staged: DataFrame, path: str, partition_by: Seque
 def finish_swaps(spark: SparkSession, path: str, partition_by: Sequence[str], schema: T.StructType) -> None:
     """Complete what an earlier run had staged for the table at `path` when it stopped.
 
-    Call it before reading the table. Copies that were not written whole are
-    passed over: the table was not touched yet. Copies put in place are
+    Call it before reading the table and before adding rows to it: a copy put
+    in place later would replace what was added since. Copies that were not
+    written whole are passed over: the table was not touched yet. Copies put in place are
     marked, not removed, as another run made them.
     """
     root = spark._jvm.org.apache.hadoop.fs.Path(f"{path}_swaps")

@@ -23,7 +23,7 @@ import unicodedata
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -105,11 +105,21 @@ def _column_index(letters: str) -> int:
 
 
 def _number_text(value: str) -> str:
-    """A number cell as text; whole numbers as plain digits, however the file writes them (100.0, 1E5)."""
+    """A number cell as text; whole numbers as plain digits, however the file writes them (100.0, 1E5).
+
+    A cell that is marked as a number but holds something else keeps its text,
+    so that only its row is set aside.
+    """
     if _WHOLE.fullmatch(value):
         return value
-    number = Decimal(value)
-    return str(int(number)) if number == number.to_integral_value() else value
+    try:
+        number = Decimal(value)
+    except InvalidOperation:
+        return value
+    # No amount has 40 digits; writing out 1E999999999 would take all memory.
+    if not number.is_finite() or number.adjusted() > 40 or number != number.to_integral_value():
+        return value
+    return str(int(number))
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:

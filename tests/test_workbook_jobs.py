@@ -10,8 +10,8 @@ import pytest
 from shopledger.__main__ import main
 from shopledger.plans import ledger as ledger_plan, workbooks
 from shopledger.schema import REPORT_UPLOADS, UNIT_COSTS
-from shopledger.sources import workbook
-from tests.xlsx import write_xlsx
+from shopledger.sources import sinks, workbook
+from tests.xlsx import NumberCell, write_xlsx
 
 NOW = dt.datetime(2025, 7, 2, 9, 0)
 INCOME = [c for c, name in workbook.INCOME_HEADERS.items() if name not in workbook.OPTIONAL_INCOME_COLUMNS]
@@ -102,3 +102,40 @@ def test_command_reports_two_files(spark, files, unit_costs, tmp_path):
 def test_files_name_unreadable_amounts(spark, files):
     rows = workbook.read_income_workbooks(spark, files[0], 1).where("size(unreadable) > 0").collect()
     assert [(r["order_id"], r["settlement"], r["unreadable"]) for r in rows] == [("009", None, ["settlement"])]
+
+
+def test_malformed_number_cells_set_only_their_rows_aside(spark, files, unit_costs, tmp_path):
+    broken = os.path.join(tmp_path, "broken.xlsx")
+    write_xlsx(broken, {workbook.INCOME_SHEET: _income(
+        ("Order", "007", "2025-07-01", 100, NumberCell("abc"), 0), ("Order", "007", "2025-07-01", NumberCell(" "), 5, 0),
+        ("Order", "007", "2025-07-01", 100, NumberCell("1E999999999"), 0), ("Order", "007", "2025-07-01", 1, NumberCell("NaN"), 0),
+        ("Order", "007", "2025-07-01", 100, 60, 0))})
+    income, orders = map(_bytes, files)
+    uploads = spark.createDataFrame([(1, 1, None, NOW, "i", _bytes(broken), "o", orders),
+                                     (2, 1, None, NOW, "i", income, "o", orders)], REPORT_UPLOADS)
+    out, ledger = os.path.join(tmp_path, "out"), os.path.join(tmp_path, "ledger")
+    workbooks.report_uploads(uploads, unit_costs, out, ledger)
+    assert {r["upload_id"]: r["settlement"] for r in ledger_plan.read_ledger(spark, ledger).collect()} == {1: 60, 2: 80}
+    aside = spark.read.parquet(f"{out}/rejected_rows").where("upload_id = 1 and kind = 'income'")
+    assert {r["source_row"]: r["reason"].split()[-1] for r in aside.collect()} == {
+        0: "settlement", 1: "product_price", 2: "settlement", 3: "settlement"}
+
+
+def test_uploads_hidden_by_a_stopped_merge_are_not_reported_again(spark, files, unit_costs, tmp_path, monkeypatch):
+    uploads = spark.createDataFrame([(1, 1, None, NOW, "i", _bytes(files[0]), "o", _bytes(files[1]))], REPORT_UPLOADS)
+    out, ledger = os.path.join(tmp_path, "out"), os.path.join(tmp_path, "ledger")
+    workbooks.report_uploads(uploads, unit_costs, out, ledger)
+
+    def stop(df, path, partition_by):
+        # The stop comes after the old partition is gone and before the new one is there.
+        day = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/settlement_date=2025-07-01")
+        day.getFileSystem(spark._jsc.hadoopConfiguration()).delete(day, True)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "overwrite_partitions", stop)
+        with pytest.raises(KeyboardInterrupt):
+            sinks.swap_in_partitions(spark, ledger_plan.read_ledger(spark, ledger), ledger, ledger_plan.PARTITION)
+    assert ledger_plan.read_ledger(spark, ledger).count() == 0
+    workbooks.report_uploads(uploads, unit_costs, out, ledger)
+    assert [r["upload_id"] for r in ledger_plan.read_ledger(spark, ledger).collect()] == [1]

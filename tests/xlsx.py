@@ -9,6 +9,10 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
+class NumberCell(str):
+    """Text that a file wrongly marks as a number."""
+
+
 def _col(i: int) -> str:
     s = ""
     i += 1
@@ -31,7 +35,7 @@ def write_xlsx(path: str, sheets: dict[str, list[list]], shared: bool = True) ->
                 ref = f"{_col(c)}{r}"
                 if v is None:
                     continue
-                if isinstance(v, (int, float)) and not isinstance(v, bool):
+                if isinstance(v, (int, float, NumberCell)) and not isinstance(v, bool):
                     cells.append(f'<c r="{ref}"><v>{v}</v></c>')
                 elif shared:
                     if v not in index:
