@@ -165,14 +165,14 @@ def fee_rates(orders: DataFrame, by: Sequence[str] = ("shop_id", "month")) -> Da
     return long.select(*by, "fee_type", "revenue", "amount", rate.alias("rate"))
 
 
-def restated_profit(orders: DataFrame, lines: DataFrame, periods: DataFrame) -> DataFrame:
-    """Settlement, cost of goods and profit per shop and day, at the unit costs valid on the day.
+def units_at_cost(orders: DataFrame, lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """(shop_id, settlement_date, sku, quantity, cost): units of paid orders, and the unit cost valid on the day.
 
     Units are summed per shop, day and SKU before the periods are joined, so
     a popular SKU is one row a day. A cost counts when all periods that cover
-    the day agree on one value of 0 or more; other units add to `uncosted_qty`.
+    the day agree on one value of 0 or more; otherwise it is null.
     """
-    day, product = ["shop_id", "settlement_date"], ["shop_id", "settlement_date", "sku"]
+    product = ["shop_id", "settlement_date", "sku"]
     sold = (orders.where(F.col("settlement") > 0).select("shop_id", "order_id", "settlement_date")
             .join(lines.where(F.col("sku").isNotNull()).select("shop_id", "order_id", "sku", "quantity"), ["shop_id", "order_id"])
             .groupBy(*product).agg(sum0("quantity").alias("quantity")))
@@ -181,7 +181,16 @@ def restated_profit(orders: DataFrame, lines: DataFrame, periods: DataFrame) ->
     agreed = (F.min("unit_cost") == F.max("unit_cost")) & (F.count("unit_cost") == F.count(F.lit(1))) & (F.min("unit_cost") >= 0)
     cost = (sold.join(periods, ["shop_id", "sku"]).where(covers).groupBy(*product)
             .agg(F.when(agreed, F.min("unit_cost")).alias("cost")))
-    goods = (sold.join(cost, product, "left").groupBy(*day)
+    return sold.join(cost, product, "left")
+
+
+def restated_profit(orders: DataFrame, lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """Settlement, cost of goods and profit per shop and day, at the unit costs valid on the day.
+
+    Units without a valid cost add to `uncosted_qty`.
+    """
+    day = ["shop_id", "settlement_date"]
+    goods = (units_at_cost(orders, lines, periods).groupBy(*day)
              .agg(sum0(F.col("cost") * F.col("quantity")).alias("cost_of_goods"),
                   sum0(F.when(F.col("cost").isNull(), F.col("quantity"))).alias("uncosted_qty")))
     paid = orders.groupBy(*day).agg(sum0("settlement").alias("settlement"))
