@@ -78,10 +78,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and for each text the number of its first word (with the total as a last entry)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and for each text the number of its first word (with the total as a last entry).
+
+    `between` tells for each byte value whether it lies between words.
+    """
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_IS_SPACE[data]
+    inside[:-1] = ~between[data]
     begins = inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
     final = inside[:-1] & ~inside[1:]

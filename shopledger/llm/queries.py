@@ -19,6 +19,7 @@ from shopledger.llm import (
     passages,
     quality,
     similar_documents,
+    source_divergence,
     toxicity,
 )
 
@@ -87,3 +88,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that several documents share."""
     return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's words depart from its language and from the language's other sources."""
+    return source_divergence.source_divergences(table(spark, folder, "documents"))
