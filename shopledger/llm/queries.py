@@ -21,6 +21,7 @@ from shopledger.llm import (
     similar_documents,
     source_divergence,
     toxicity,
+    whitening,
 )
 
 
@@ -93,3 +94,8 @@ def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How each source's words depart from its language and from the language's other sources."""
     return source_divergence.source_divergences(table(spark, folder, "documents"))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 main components of all of them, scaled to variance 1."""
+    return whitening.whitened_embeddings(table(spark, folder, "embeddings"))
