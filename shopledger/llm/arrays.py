@@ -107,17 +107,17 @@ def window_hashes(words: np.ndarray, first: np.ndarray, width: int = SHINGLE_WOR
     return mix(total), runs
 
 
-def shingle_sets(column: pa.Array) -> list[np.ndarray]:
-    """Each text's sorted distinct hashes of five-word runs, in lower-case A-Z.
+def shingle_sets(column: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """Each text's sorted distinct hashes of runs of `width` words, in lower-case A-Z.
 
-    A text of one to four words has one entry, for the whole sequence; a text
+    A text of fewer words has one entry, for the whole sequence; a text
     without words, or null, has none.
     """
     data, offsets = text_bytes(column)
     data = LOWER_ASCII[data]
     starts, ends, first = word_spans(data, offsets)
     words = span_hashes(data, starts, ends)
-    hashes, runs = window_hashes(words, first)
+    hashes, runs = window_hashes(words, first, width)
     sets = []
     for i in range(len(column)):
         a, b = first[i], first[i + 1]

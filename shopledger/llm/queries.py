@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopledger.llm import (
     decontamination,
+    hyperminhash,
     language,
     line_chunks,
     packing,
@@ -99,3 +100,8 @@ def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding on the 32 main components of all of them, scaled to variance 1."""
     return whitening.whitened_embeddings(table(spark, folder, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their word pairs, and the one of each group that stays."""
+    return hyperminhash.near_duplicates(table(spark, folder, "documents"))
