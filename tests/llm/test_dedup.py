@@ -137,6 +137,41 @@ def test_short_repeated_passages_go_whole(spark):
     assert {r["doc_id"]: r["text"] for r in found} == left
 
 
+def _cleaned(spark, rows):
+    found = line_chunks.without_repeated_chunks(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()
+    return {r["doc_id"]: r["text"] for r in found}
+
+
+def test_no_passage_is_lost_where_parts_of_it_repeat(spark):
+    a, b, c = (" ".join(words(8000 + k, 9)) for k in range(3))
+    left = _cleaned(spark, {1: f"start\n{a}\n{b}", 2: f"{a}\n{b}\n{c}", 3: f"{b}\n{c}"})
+    assert any(f"{b}\n{c}" in text for text in left.values()) and any(f"{a}\n{b}" in text for text in left.values())
+
+
+def test_short_lines_stay(spark):
+    rows = {i: "\n".join([" ".join(words(8100 + i, 9)), "- yes", "- no", " ".join(words(8200 + i, 9))]) for i in range(5)}
+    assert _cleaned(spark, rows) == rows
+
+
+def test_edited_copies_lose_what_they_repeat(spark):
+    lines = [" ".join(words(8300 + k, 12)) for k in range(60)]
+    rows = {i: "\n".join(f"edited {i}" if k == 7 * i else line for k, line in enumerate(lines)) for i in range(6)}
+    left = _cleaned(spark, rows)
+    assert left[0] == rows[0]
+    assert all(f"edited {i}" in left[i] and len(left[i]) < 0.6 * len(rows[i]) for i in range(1, 6))
+    assert set(lines) <= {line for text in left.values() for line in text.split("\n")}
+
+
+def test_lines_next_to_odd_columns_and_very_long_texts(spark):
+    block = "\n".join(" ".join(words(8400 + k, 12)) for k in range(4))
+    rows = [(1, block, 1, "a", 2), (2, f"own\n\n{block}\n" + "x y\n" * 200_000, 1, "b", 2), (2, "other text", 1, "c", 2), (None, block, 1, "d", 2)]
+    found = line_chunks.without_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string, chunks int, `drop` string, rest int"))
+    assert found.columns == ["doc_id", "text", "chunks", "drop", "rest", "removed_lines"]
+    found = {r["drop"]: r for r in found.collect()}
+    assert found["a"]["text"] == found["d"]["text"] == block and found["c"]["text"] == "other text"
+    assert block not in found["b"]["text"] and found["b"]["text"].startswith("own\n\n") and found["b"]["removed_lines"] >= 4
+
+
 def test_leaks_equal_brute_force(spark, texts):
     items = {1: " ".join(texts[300].split()[5000:5040]), 2: texts[100], 3: "One", 4: None, 5: " ".join(words(77, 20))}
     inside = items[5].split()
