@@ -42,8 +42,18 @@ def chosen_runs(hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.lib.stride_tricks.sliding_window_view(around, CHOICE).max(1) == hashes)
 
 
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each text has its chosen runs."""
+    for batch in slices(batches, "text"):
+        hashes, runs, *_ = _runs(batch)
+        at = chosen_runs(hashes)
+        row = np.searchsorted(runs, at, "right") - 1
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array((at - runs[row]).astype(np.int32)),
+                                          pa.array(hashes[at].view(np.int64))], ["doc_id", "word", "run"])
+
+
 def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The chosen runs of each text; `before` and `after` are hashes of the text up to the neighbouring chosen ones."""
+    """The chosen runs at each text's `words`; `before` and `after` are hashes of the text up to the neighbouring chosen ones."""
     for batch in slices(batches, "text"):
         hashes, runs, starts, ends, first, offsets = _runs(batch)
         at = chosen_runs(hashes)
@@ -55,10 +65,13 @@ def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = LOWER_ASCII[text_bytes(batch.column("text"))[0]]
         after = span_hashes(data, begin, np.where(last, offsets[row + 1], np.roll(end, -1))).astype(np.uint32).view(np.int32)
         before = span_hashes(data, np.where(head, offsets[row], np.roll(begin, 1)), end).astype(np.uint32).view(np.int32)
-        yield pa.RecordBatch.from_arrays(
+        found = pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(row)), pa.array(word.astype(np.int32)), pa.array((begin - offsets[row]).astype(np.int32)),
              pa.array((end - offsets[row]).astype(np.int32)), pa.array(hashes[at].view(np.int64)), pa.array(before), pa.array(after),
              pa.array(head), pa.array(last)], ["doc_id", "word", "start", "end", "run", "before", "after", "head", "last"])
+        asked = batch.column("words")
+        wanted = runs[np.repeat(np.arange(batch.num_rows), asked.value_lengths().to_numpy(zero_copy_only=False))] + asked.flatten().to_numpy(zero_copy_only=False)
+        yield found.filter(pa.array(np.isin(at, wanted)))
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +182,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"),
                                                     F.col("text").cast("string").alias("text"))
-    chosen = stored(texts.mapInArrow(_chosen, "doc_id long, word int, start int, end int, run long, before int, after int, "
+    # Most runs are in one text only. They are dropped by their hash before anything else about them is shuffled or stored.
+    places = texts.mapInArrow(_places, "doc_id long, word int, run long")
+    common = places.groupBy("run").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo <> hi").select("run")
+    words = places.join(common, "run").groupBy("doc_id").agg(F.collect_list("word").alias("words"))
+    chosen = stored(texts.join(words, "doc_id").mapInArrow(_chosen, "doc_id long, word int, start int, end int, run long, before int, after int, "
                                               "head boolean, last boolean"), "chosen-runs")
     parted = [(F.min(c) != F.max(c)).alias(f"{c}_parts") for c in ("before", "after")]
     common = stored(chosen.drop("before", "after").join(_shared(chosen, *parted), "run")
