@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from shopledger.llm.arrays import slices
 from shopledger.llm.stored import stored
 
-# An element is part of a site's template when it recurs on this many pages of a host and on this share of them.
-LEAST_PAGES = 10
-LEAST_SHARE = 0.5
+# An element is part of a site's template when it recurs on this many different pages of a host and on this share of them.
+# The share only keeps the lists short. Inside an article, and on a small site, most pages must have it: articles quote, too.
+LEAST_PAGES, LEAST_SHARE = 10, 0.05
+SMALL_PAGES, SMALL_SHARE = 3, 0.5
 
 _MARKUP = re.compile(r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z))", re.S)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?(?=[\s/]|$)", re.I)
@@ -33,27 +34,44 @@ _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
          "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
          "option": ({"option"}, {"select"})}
 _ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar form".split())
-# Words that pages use in class and id names for what is not the article.
-_MARKED = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|adsense|adslot|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|
-    alert|disclaimer|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|site-?header|page-?header|top-?bar|comments?|
-    comment-?list|disqus\w*|respond|replies|share|sharing|social|related|recommended|newsletter|subscribe|subscription|signup|
-    pop-?up|modal|overlay|widget|pagination|pager|toolbar|skip-?link)(?=$|[\s_-])""".replace("\n    ", ""), re.I)
+# Words that pages use in class and id names for what is not the article, and words that go with them.
+_MARKED = frozenset("""ad ads advert adverts advertisement advertisements advertising adsense adslot banner sponsor sponsored sponsors promo promos
+    promotion cookie cookies consent gdpr notice notices alert alerts disclaimer sidebar menu nav navbar navigation breadcrumb breadcrumbs footer
+    masthead topbar comment comments disqus respond reply replies share sharing social related recommended newsletter subscribe subscription signup
+    popup modal overlay pagination pager toolbar skiplink siteheader pageheader""".split())
+_NEUTRAL = frozenset("""site page main global top bottom left right primary secondary post article entry box bar block section container wrapper
+    wrap inner outer area list item items links link buttons button posts stories content header widget unit slot form thread text the and
+    1 2 3 4 5""".split())
+_PARTS = re.compile(r"[a-z]+|\d+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
-def _is_extra(tag: str, attributes: str) -> bool:
-    """Whether an element's tag or attributes say that it is not part of the article."""
+def _names_extra(names: str) -> bool:
+    """Whether one of an element's class or id names stands for something beside the article.
+
+    All parts of a name must fit: `site-footer` does, `with-sidebar` does not.
+    """
+    for name in names.lower().split():
+        parts = _PARTS.findall(name)
+        if any(p in _MARKED for p in parts) and all(p in _MARKED or p in _NEUTRAL for p in parts):
+            return True
+    return False
+
+
+def _is_extra(tag: str, attributes: str) -> bool | None:
+    """Whether an element's tag or attributes say that it is not part of the article; None if only its names do."""
     if tag in _SKIPPED:
         return True
     if not attributes or tag in ("html", "body"):
         return False
+    named = False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if (name == "hidden" or (name == "aria-hidden" and value.lower() == "true")
-                or (name == "role" and value.lower() in _ROLES) or (name == "style" and _HIDDEN.search(value))
-                or (name in ("class", "id") and _MARKED.search(value))):
+                or (name == "role" and value.lower() in _ROLES) or (name == "style" and _HIDDEN.search(value))):
             return True
-    return False
+        named = named or (name in ("class", "id") and _names_extra(value))
+    return None if named and tag not in ("article", "main") else False
 
 
 class Page:
@@ -62,15 +80,17 @@ class Page:
     `runs` holds decoded texts, with None where a block begins or ends.
     `elements` has (hash, first run, run after the last) of each block
     element with text; equal hashes mean the same tag around the same texts.
-    `articles` are the ranges of article and main elements.
+    `articles` are the ranges of article and main elements, `extras` those of
+    elements whose names stand for something else.
     """
 
     def __init__(self, html: str):
         self.runs: list[str | None] = []
         self.elements: list[tuple[int, int, int]] = []
         self.articles: list[tuple[int, int]] = []
+        self.extras: list[tuple[int, int]] = []
         self._sums = [0]
-        self._open: list[tuple[str, int]] = []
+        self._open: list[tuple[str, int, bool]] = []
         skipping = 0
         at, end = 0, len(html)
         while at < end:
@@ -96,18 +116,23 @@ class Page:
                 if not skipping:
                     self._add(" " if tag in _INLINE else None)
                 continue
-            extra = _is_extra(tag, attributes) or (tag == "header" and not any(t in ("article", "main") for t, _ in self._open))
+            page_header = tag == "header" and not any(o[0] in ("article", "main") for o in self._open)
+            extra = page_header or _is_extra(tag, attributes)
             if tag in _RAW:
                 close = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at)
                 at = close.end() if close else end
                 continue
             if not skipping and tag not in _INLINE:
                 self._add(None)
-            self._open.append((tag, len(self.runs)))
+            self._open.append((tag, len(self.runs), extra is None))
             if extra and not skipping:
                 skipping = len(self._open)
         self._close(0, skipping)
 
+    def name(self) -> int:
+        """A number that pages with the same text share."""
+        return self._sums[-1]
+
     def _add(self, run: str | None) -> None:
         self.runs.append(run)
         value = 1 if run is None else xxhash.xxh3_64_intdigest(" ".join(run.split()))
@@ -125,10 +150,12 @@ class Page:
     def _close(self, depth: int, skipping: int) -> None:
         """End the open elements from `depth` on."""
         while len(self._open) > depth:
-            tag, start = self._open.pop()
+            tag, start, named = self._open.pop()
             if skipping and len(self._open) >= skipping - 1:
                 continue
             end = len(self.runs)
+            if named:
+                self.extras.append((start, end))
             if tag in _INLINE:
                 continue
             if end > start:
@@ -139,14 +166,28 @@ class Page:
                     self.articles.append((start, end))
             self._add(None)
 
-    def text(self, template: frozenset[int] = frozenset()) -> str:
-        """The blocks outside of `template` elements, two line feeds between them; inside the article, if one is marked."""
-        keep = bytearray(len(self.runs)) if self.articles else bytearray(b"\1" * len(self.runs))
-        for start, end in self.articles:
-            keep[start:end] = b"\1" * (end - start)
+    def text(self, template: frozenset[int] = frozenset(), around: frozenset[int] = frozenset()) -> str:
+        """The blocks outside of `template` elements, `around` elements that are in no article, and extras, two line feeds between them; inside the articles, if these have most of the text.
+
+        An element that holds most of the text, or an article with a quarter of it, is no extra.
+        """
+        sizes = [0]
+        for run in self.runs:
+            sizes.append(sizes[-1] + len((run or "").strip()))
+        keep = bytearray(b"\1" * len(self.runs))
+        large = [(a, b) for a, b in self.articles if 4 * (sizes[b] - sizes[a]) >= sizes[-1]]
+        for start, end in self.extras:
+            if 2 * (sizes[end] - sizes[start]) <= sizes[-1] and not any(start <= a and b <= end for a, b in large):
+                keep[start:end] = bytes(end - start)
         for name, start, end in self.elements:
-            if name in template:
+            if name in template or (name in around and not any(a <= start and end <= b for a, b in large)):
                 keep[start:end] = bytes(end - start)
+        inside = bytearray(len(self.runs))
+        for start, end in self.articles:
+            inside[start:end] = keep[start:end]
+        left, in_articles = (sum(sizes[i + 1] - sizes[i] for i, k in enumerate(kept) if k) for kept in (keep, inside))
+        if 2 * in_articles >= left and in_articles:
+            keep = inside
         blocks, block = [], []
         for run, kept in zip([*self.runs, None], [*keep, 1]):
             if run is None:
@@ -160,35 +201,41 @@ class Page:
 
 def _page_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        hosts, names = [], []
+        hosts, names, pages = [], [], []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            found = {0, *(e[0] for e in Page(html or "").elements)}
+            page = Page(html or "")
+            found = {0, *(e[0] for e in page.elements)}
             names += found
             hosts += [host] * len(found)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(names, pa.int64())], ["host", "element"])
+            pages += [page.name()] * len(found)
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(names, pa.int64()), pa.array(pages, pa.int64())], ["host", "element", "page"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): the hashes of block elements that recur across a host's pages.
+    """(host, template, around): the hashes of block elements that recur on most of a host's pages, and on fewer.
 
-    An element counts once per page. With a share of a half, a host has at
-    most twice as many of them as its average page has elements, so the
-    lists stay short however many pages there are.
+    An element counts once for each different page, so an article that a host
+    serves under many addresses is not taken for template. With the least
+    share, a host's list has at most some twenty times as many elements as its
+    average page, however many pages there are.
     """
-    counts = stored(pages.mapInArrow(_page_elements, "host string, element long").groupBy("host", "element").count()
-                    .where(f"count >= {LEAST_PAGES}"), "page-elements")
+    counts = stored(pages.mapInArrow(_page_elements, "host string, element long, page long").distinct().groupBy("host", "element").count()
+                    .where(f"count >= {SMALL_PAGES}"), "page-elements")
     hosts = counts.where("element = 0").select("host", F.col("count").alias("pages"))
-    return (counts.where("element <> 0").join(hosts, "host").where(F.col("count") >= LEAST_SHARE * F.col("pages"))
-            .groupBy("host").agg(F.collect_list("element").alias("template")))
+    found = counts.where("element <> 0").join(hosts, "host")
+    often, most = ((F.col("count") >= least) & (F.col("count") > share * F.col("pages"))
+                   for least, share in ((LEAST_PAGES, LEAST_SHARE), (SMALL_PAGES, SMALL_SHARE)))
+    return (found.where(often | most).groupBy("host")
+            .agg(F.collect_list(F.when(most, F.col("element"))).alias("template"), F.collect_list(F.when(~most, F.col("element"))).alias("around")))
 
 
 def _page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         texts = []
-        for html, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
+        for html, template, around in zip(*(batch.column(c).to_pylist() for c in ("html", "template", "around"))):
             page = Page(html or "")
             # A host that serves one article under many addresses repeats all of it; that is no template.
-            texts.append((template and page.text(frozenset(template))) or page.text())
+            texts.append(((template or around) and page.text(frozenset(template), frozenset(around))) or page.text())
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
@@ -196,10 +243,11 @@ def _page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def main_texts(pages: DataFrame) -> DataFrame:
     """The main text of each page: (page_id, url, text).
 
-    Removed are elements repeated across the pages of a host, and elements
-    whose tag, role, class or id marks them as menu, header, footer, sidebar,
-    notice, advert, form, comments or code. Where a page marks its article,
-    only that is read. Character references are decoded, white space inside a
+    Removed are elements repeated across different pages of a host, and
+    elements whose tag, role, class or id marks them as menu, header, footer,
+    sidebar, notice, advert, form, comments or code, unless only a name does
+    and they hold most of the text. Where article elements have most of the
+    text, only they are read. Character references are decoded, white space inside a
     block becomes one space, and blocks are joined by two line feeds. Null or
     empty html gives an empty text. Pages with a null or odd url share one
     host. Other columns are dropped; an empty table gives an empty result.
@@ -208,5 +256,5 @@ def main_texts(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"))
     templates = stored(site_templates(pages.select("host", "html")), "templates")
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (pages.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    return (pages.join(templates, "host", "left").select("page_id", "url", "html", "template", "around")
             .mapInArrow(_page_texts, f"page_id {kind}, url string, text string"))

@@ -48,6 +48,34 @@ def test_best_fit_places_every_rank_once():
     assert set(used) == set(counts)
 
 
+def _page_texts(spark, pages):
+    rows = [(i, f"http://{host}/{i}", html) for i, (host, html) in enumerate(pages)]
+    return [r["text"] for r in page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_wrappers_keep_their_article(spark):
+    text = "<p>First part of the story.</p><p>And the second part of it.</p>"
+    wrappers = [("div class='layout with-sidebar'", "div"), ("main class='no-sidebar'", "main"), ("article class='post has-comments'", "article"),
+                ("div class='elementor-widget'", "div"), ("div id='social-science-article'", "div"), ("div class='social'", "div")]
+    pages = [(f"{i}.example", f"<body><{head}>{text}<div class='ad'>Buy</div></{tail}><div class='site-footer'>Imprint</div></body>") for i, (head, tail) in enumerate(wrappers)]
+    split = "".join(f"<div class='elementor-widget'><p>Block {i} of text.</p></div>" for i in range(4))
+    teaser = f"<article>Read this too</article><div>{text * 3}</div>"
+    found = _page_texts(spark, [*pages, ("s.example", split), ("t.example", teaser)])
+    assert found[:6] == ["First part of the story.\n\nAnd the second part of it."] * 6
+    assert found[6] == "\n\n".join(f"Block {i} of text." for i in range(4)) and found[7].count("second part") == 3
+
+
+def test_template_on_some_pages_goes_and_a_served_again_article_stays(spark):
+    def page(i: int) -> str:
+        block = "<div><p>Our shop is closed on Monday.</p></div>" if i % 5 < 2 else ""
+        return f"<body>{block}<div><p>Story number {i} in full length.</p></div></body>"
+    pages = [("big.example", page(i)) for i in range(60)] + [("copies.example", page(3))] * 15 + [("long.example", f"<p>{'word ' * 300_000}</p>")]
+    found = _page_texts(spark, pages)
+    assert found[:60] == [f"Story number {i} in full length." for i in range(60)]
+    assert found[60:75] == ["Story number 3 in full length."] * 15 and len(found[75]) == 1_499_999
+    assert _page_texts(spark, []) == []
+
+
 def test_page_text_without_template(spark):
     def page(i: int) -> str:
         return (f"<html><title>t</title><nav>menu</nav><div class='promo-box'>buy</div><div><p>Follow us</p></div>"
