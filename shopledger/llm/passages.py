@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.llm.arrays import LOWER_ASCII, slices, span_hashes, text_bytes, window_hashes, word_spans
-from shopledger.llm.stored import stored
+from shopledger.llm.stored import stored_alone
 
 LEAST_WORDS = 20
 # Texts are compared by runs of this many words.
@@ -186,16 +186,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     places = texts.mapInArrow(_places, "doc_id long, word int, run long")
     common = places.groupBy("run").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo <> hi").select("run")
     words = places.join(common, "run").groupBy("doc_id").agg(F.collect_list("word").alias("words"))
-    chosen = stored(texts.join(words, "doc_id").mapInArrow(_chosen, "doc_id long, word int, start int, end int, run long, before int, after int, "
+    chosen = stored_alone(texts.join(words, "doc_id").mapInArrow(_chosen, "doc_id long, word int, start int, end int, run long, before int, after int, "
                                               "head boolean, last boolean"), "chosen-runs")
     parted = [(F.min(c) != F.max(c)).alias(f"{c}_parts") for c in ("before", "after")]
-    common = stored(chosen.drop("before", "after").join(_shared(chosen, *parted), "run")
+    common = stored_alone(chosen.drop("before", "after").join(_shared(chosen, *parted), "run")
                     .select("doc_id", "word", "start", "end", "first", (F.col("before_parts") | F.col("head")).alias("left"),
                             (F.col("after_parts") | F.col("last")).alias("right")), "shared-runs")
     # Where all texts go on alike up to the next chosen run, the runs between need no look.
     places = (common.where("left or right").groupBy("doc_id")
               .agg(*(F.collect_list(F.when(F.col(side), F.col("word"))).alias(side) for side in ("left", "right"))))
-    near = stored(texts.join(places, "doc_id").mapInArrow(_near, "doc_id long, word int, start int, end int, run long"), "near-runs")
+    near = stored_alone(texts.join(places, "doc_id").mapInArrow(_near, "doc_id long, word int, start int, end int, run long"), "near-runs")
     found = _placed(common, F.when(F.col("right"), CHOSEN).otherwise(WHOLE)).union(_placed(near.join(_shared(near), "run"), F.lit(NEAR)))
     return (found.groupBy("doc_id").agg(F.collect_list("r").alias("runs"))
             .mapInArrow(_passages, "doc_id long, start long, end long, n_words long, removed boolean, first_doc_id long"))
