@@ -16,15 +16,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def stored_alone(df: DataFrame, name: str) -> DataFrame:
-    """As `stored`, and lets Spark delete the shuffle files that led to the table.
-
-    Spark keeps them on the executors' disks until the driver's JVM collects
-    the plans that used them, which can take half an hour on a quiet driver. A
-    job of many large steps would fill the disks by then.
-    """
-    table = stored(df, name)
-    df.sparkSession._jvm.System.gc()
-    return table
