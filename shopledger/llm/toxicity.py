@@ -17,6 +17,8 @@ GRAM_BYTES = (3, 4, 5)
 BUCKET_BITS = 18
 DIMENSIONS = 8
 PASSAGE_WORDS = 4
+# A text of more passages needs stronger evidence, in proportion: some passage of a very long one always looks odd.
+USUAL_PASSAGES = 100
 TRAINING_ROWS = 8_000
 TRAINING_CHARACTERS = 20_000
 
@@ -64,6 +66,12 @@ def _any_of(logits: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return -np.expm1(-np.diff(calm))
 
 
+def _for_length(logits: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Passage scores with the odds lowered in texts of more than the usual number of passages."""
+    counts = np.diff(owner)
+    return logits - np.repeat(np.log(np.maximum(counts / USUAL_PASSAGES, 1)), counts)
+
+
 def fit(texts: pd.Series, toxic: pd.Series, epochs: int = 25, rate: float = 4.0, dropped: float = 0.5) -> tuple[np.ndarray, float]:
     """Learn n-gram embeddings and the softmax over their passage means together, by gradient descent.
 
@@ -136,6 +144,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
 def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     """`docs` with a `score` from 0 to 1 for each whole text: the chance that any passage in it is toxic.
 
+    Long texts do not score higher for their length alone.
+
     A column named `score` is replaced; the others stay. Null, empty and
     blank texts score 0. An empty table gives an empty result.
     """
@@ -147,7 +157,7 @@ def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFra
         for batch in slices(batches, "text"):
             buckets, begins, owner = passages(batch.column("text"))
             mean, _ = _passage_means(buckets, begins, weight)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_any_of(mean + bias, owner), pa.float64())],
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_any_of(_for_length(mean + bias, owner), owner), pa.float64())],
                                              [*batch.schema.names, "score"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
