@@ -2,7 +2,10 @@
 drop leaked benchmark text, and pack the rest into sequences.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame; `run` writes
-it as Parquet and hands it to the next stage.
+it as Parquet and hands it to the next stage. `docs` has doc_id and text, and
+may have other columns of any name, which all stages but the last return.
+Null and empty texts go through all stages and end up as single end marks.
+Rows that repeat a doc_id share its fate. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -18,15 +21,19 @@ from shopledger.llm.stored import stored
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score under 0.5 for toxicity, learnt from all labelled documents."""
     model = toxicity.learn_toxicity(docs, table(spark, folder, "labels"))
-    return toxicity.toxicity_scores(docs, model).where("score < 0.5").select(*docs.columns)
+    # The row travels as one column, so that a column named `score` is not lost.
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return toxicity.toxicity_scores(rows, model).where("score < 0.5").select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that an earlier one has. One that held nothing else is dropped."""
     cleaned = line_chunks.without_repeated_chunks(docs)
     left = cleaned.where("removed_lines = 0 or trim(text) <> ''")
-    return left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-                           .cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        left = left.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
