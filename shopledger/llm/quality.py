@@ -2,135 +2,143 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.llm.arrays import mix, slices, span_hashes, text_bytes, window_hashes, word_spans
 from shopledger.llm.line_chunks import line_spans
 from shopledger.llm.stored import stored
 
-ORDER = 4
-# Characters fall into 32 kinds: the letters a-z, then these.
-OTHER_LETTER, DIGIT, SPACE, STOP, SYMBOL, START = range(26, 32)
-KINDS = 32
+ORDER = 5
+# Stands ORDER - 1 times before each text.
+START = 2
+# Below single characters the model takes all of this many as equally likely.
+CHARACTERS = 1 << 16
 SYMBOLS = b"#*$%&|<>"
+# Every task gets the scores of n-grams that make up more than one in this many places of the corpus, so
+# there are fewer of them than this (12 bytes each). The others are looked up by a join.
+FREQUENT = 8_000_000
 # A text is outside its language's band when its log-perplexity is further from the median than this
 # many times the median distance.
 BAND = 5.0
 # Short texts vary more, so their band is wider: twice as wide at a third of this many characters.
 SHORT = 400.0
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
-def _kinds() -> np.ndarray:
-    kinds = np.full(256, SYMBOL, np.uint32)
-    kinds[97:123] = kinds[65:91] = np.arange(26)
-    kinds[48:58] = DIGIT
-    kinds[[0x20, *range(0x09, 0x0E)]] = SPACE
-    kinds[[*b".,;:!?'\"()-"]] = STOP
-    kinds[128:] = OTHER_LETTER
-    return kinds
 
+def _code_points(data: np.ndarray) -> np.ndarray:
+    # The model's strings hold no zero characters.
+    return np.maximum(np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32), 1)
 
-_KINDS = _kinds()
 
-
-def text_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each character's n-gram, as a number below 32**4, and each text's first n-gram (and the total).
-
-    A character's n-gram is itself after the three before it; three start
-    marks stand before each text. A character of several bytes counts once.
-    """
-    is_first = (data & 0xC0) != 0x80
-    counts = np.concatenate([[0], np.cumsum(is_first)])[offsets]
+def text_characters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts, each after ORDER - 1 start marks, and where each text begins (and the total)."""
+    data, offsets = text_bytes(column)
+    counts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
     first = counts + (ORDER - 1) * np.arange(len(offsets))
     padded = np.full(first[-1], START, np.uint32)
-    at = np.arange(counts[-1]) + np.repeat((ORDER - 1) * np.arange(1, len(offsets)), np.diff(counts))
-    padded[at] = _KINDS[data[is_first]]
-    grams = np.zeros(len(at), np.uint32)
-    for back in range(ORDER - 1, -1, -1):
-        grams = grams * KINDS + padded[at - back]
-    return grams, counts
+    padded[np.arange(counts[-1]) + np.repeat((ORDER - 1) * np.arange(1, len(offsets)), np.diff(counts))] = _code_points(data)
+    return padded, first
+
+
+def _gram_keys(windows: np.ndarray, langs: list[str], owner: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of ORDER code points in the language of its owner."""
+    seeds = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in langs], np.uint64)
+    keys = seeds[owner] if len(langs) else np.zeros(0, np.uint64)
+    for k in range(ORDER):
+        keys = keys * _BASE + windows[:, k]
+    return mix(keys)
+
+
+def _text_grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each character of a batch: itself after the four before it, its text's row, and the hash of both with the language."""
+    padded, first = text_characters(batch.column("text"))
+    lengths = np.diff(first) - (ORDER - 1)
+    owner = np.repeat(np.arange(batch.num_rows), lengths)
+    windows = np.lib.stride_tricks.sliding_window_view(np.append(padded, np.full(ORDER, START, np.uint32)), ORDER)
+    windows = windows[np.arange(len(owner)) + (ORDER - 1) * owner]
+    return windows, owner, _gram_keys(windows, batch.column("lang").to_pylist(), owner)
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each n-gram occurs in a few texts, and whether in one (1) or in several (2)."""
     for batch in slices(batches, "text", 4 << 20):
-        grams, first = text_grams(*text_bytes(batch.column("text")))
-        langs = batch.column("lang").dictionary_encode()
-        kind = np.repeat(langs.indices.to_numpy(zero_copy_only=False), np.diff(first))
-        for k, lang in enumerate(langs.dictionary.to_pylist()):
-            counts = np.bincount(grams[kind == k], minlength=1)
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int32()), pa.array(counts[seen], pa.int64())],
-                ["lang", "gram", "n"])
+        windows, owner, keys = _text_grams(batch)
+        order = np.argsort(keys, kind="stable")
+        ends = np.flatnonzero(np.append(np.diff(keys[order]) != 0, True)[:len(order)])
+        starts = np.concatenate([[0], ends + 1])[:len(ends)]
+        texts = 1 + (owner[order[starts]] != owner[order[ends]])
+        grams = np.ascontiguousarray(windows[order[starts]]).view(f"<U{ORDER}").ravel()
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("lang").take(pa.array(owner[order[starts]])), pa.array(grams, pa.string()),
+             pa.array(ends + 1 - starts, pa.int64()), pa.array(texts, pa.int64())], ["lang", "gram", "places", "texts"])
 
 
-@dataclass
-class KneserNey:
-    """A modified Kneser-Ney model: for each order the sorted n-grams seen, their probabilities and their back-off weights.
+def _discount(n: Column) -> Column:
+    """What modified Kneser-Ney smoothing takes from a count, by how many n-grams of the language have the counts 1 to 4."""
+    y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
 
-    `grams[k]` has the n-grams of k + 1 characters. `backoff[k]` belongs to
-    the contexts `contexts[k]` of k + 1 characters.
-    """
+    def step(k: int, most: float) -> Column:
+        return F.greatest(F.lit(0.1), F.least(F.lit(most), k - (k + 1) * y * F.col(f"n{k + 1}") / F.col(f"n{k}")))
+
+    return F.when(n == 0, 0.0).when(n == 1, step(1, 0.95)).when(n == 2, step(2, 1.9)).otherwise(step(3, 2.8))
 
-    grams: list[np.ndarray]
-    probabilities: list[np.ndarray]
-    contexts: list[np.ndarray]
-    backoff: list[np.ndarray]
-
-    @staticmethod
-    def fit(grams: np.ndarray, counts: np.ndarray) -> KneserNey:
-        """From all distinct n-grams of the highest order and their counts."""
-        order = np.argsort(grams)
-        levels = [(grams[order].astype(np.int64), counts[order].astype(np.float64))]
-        for k in range(ORDER - 1, 0, -1):
-            # A shorter n-gram counts once for each different character seen before it.
-            levels.insert(0, tuple(x.astype(t) for x, t in zip(
-                np.unique(levels[0][0] % KINDS**k, return_counts=True), (np.int64, np.float64))))
-        model = KneserNey([], [], [], [])
-        for k, (keys, n) in enumerate(levels):
-            n1, n2, n3, n4 = (max(1.0, float((n == c).sum())) for c in (1, 2, 3, 4))
-            y = n1 / (n1 + 2 * n2)
-            steps = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.95, 1.9, 2.8])
-            discount = steps[np.minimum(n, 3).astype(int)]
-            context, where = np.unique(keys // KINDS, return_inverse=True)
-            total = np.bincount(where, n)
-            weight = np.bincount(where, discount) / total
-            lower = model.of(keys % KINDS**k, k - 1) if k else np.full(len(keys), 1 / KINDS)
-            model.grams.append(keys)
-            model.probabilities.append((n - discount) / total[where] + weight[where] * lower)
-            model.contexts.append(context)
-            model.backoff.append(weight)
-        return model
-
-    def of(self, grams: np.ndarray, k: int = ORDER - 1) -> np.ndarray:
-        """The probability of each n-gram's last character after the others, by binary search in the arrays."""
-        if k < 0:
-            return np.full(len(grams), 1 / KINDS)
-        at = np.minimum(np.searchsorted(self.grams[k], grams), len(self.grams[k]) - 1)
-        result, missing = self.probabilities[k][at], self.grams[k][at] != grams
-        if missing.any():
-            rest = grams[missing]
-            at = np.minimum(np.searchsorted(self.contexts[k], rest // KINDS), len(self.contexts[k]) - 1)
-            weight = np.where(self.contexts[k][at] == rest // KINDS, self.backoff[k][at], 1.0)
-            result[missing] = np.maximum(weight, 1e-6) * self.of(rest % KINDS**k, k - 1)
-        return result
-
-
-def language_models(docs: DataFrame) -> dict[str, KneserNey]:
-    """A model for each `lang` of `docs` (null counts as a language named ""), from the characters of all its texts.
-
-    Spark counts the n-grams; a language has at most 32**4 different ones, so
-    the sums that reach the driver are bounded however large the corpus is.
+
+def _smoothed(level: DataFrame, lower: DataFrame | None) -> DataFrame:
+    """(lang, gram, p): the probability of each n-gram's last character after the others.
+
+    `level` has each n-gram's count `n`, `lower` the probabilities of the
+    n-grams that are one character shorter.
+    """
+    kinds = level.groupBy("lang").agg(*(F.greatest(F.lit(1), F.count_if(F.col("n") == k)).alias(f"n{k}") for k in range(1, 5)))
+    level = (level.join(kinds, "lang").withColumn("taken", _discount(F.col("n")))
+             .select("lang", "gram", "n", "taken", F.expr("left(gram, length(gram) - 1)").alias("context"), F.expr("substring(gram, 2)").alias("rest")))
+    contexts = level.where("n > 0").groupBy("lang", "context").agg(F.sum("n").alias("total"), F.sum("taken").alias("spare"))
+    level = level.join(contexts, ["lang", "context"], "left")
+    if lower is None:
+        level = level.withColumn("shorter", F.lit(1 / CHARACTERS))
+    else:
+        level = level.join(lower.select("lang", F.col("gram").alias("rest"), F.col("p").alias("shorter")), ["lang", "rest"])
+    known = (F.col("n") - F.col("taken") + F.col("spare") * F.col("shorter")) / F.col("total")
+    return level.select("lang", "gram", F.coalesce(known, "shorter").alias("p"))
+
+
+def language_model(texts: DataFrame) -> DataFrame:
+    """(key, places, score): every n-gram of `texts` (lang, text), hashed with its language, and its log-probability.
+
+    A modified Kneser-Ney model of real characters for each language, counted
+    over all texts. It grows with the corpus and stays on the executors. An
+    n-gram's count is one less than its places, and none if only one text
+    has it: a text is no evidence for itself, or noise would look familiar.
     """
-    counts = (docs.select(F.coalesce("lang", F.lit("")).alias("lang"), "text").mapInArrow(_gram_counts, "lang string, gram int, n long")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n"))).toPandas()
-    return {lang: KneserNey.fit(g["gram"].to_numpy(), g["n"].to_numpy()) for lang, g in counts.groupby("lang")}
+    grams = stored(texts.mapInArrow(_gram_counts, "lang string, gram string, places long, texts long")
+                   .groupBy("lang", "gram").agg(F.sum("places").alias("places"), F.sum("texts").alias("texts")), "n-grams")
+    levels = [grams.select("lang", "gram", F.when(F.col("texts") > 1, F.col("places") - 1).otherwise(0).alias("n"))]
+    while len(levels) < ORDER:
+        # A shorter n-gram counts once for each different character seen before it.
+        levels.append(stored(levels[-1].groupBy("lang", F.expr("substring(gram, 2)").alias("gram"))
+                             .agg(F.count_if(F.col("n") > 0).alias("n")), "shorter-n-grams"))
+    smoothed = None
+    for level in reversed(levels):
+        smoothed = stored(_smoothed(level, smoothed), "probabilities")
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = batch.column("lang").dictionary_encode()
+            windows = _code_points(text_bytes(batch.column("gram"))[0]).reshape(-1, ORDER)
+            keys = _gram_keys(windows, langs.dictionary.to_pylist(), langs.indices.to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("places"), batch.column("score")], ["key", "places", "score"])
+
+    return stored(grams.join(smoothed, ["lang", "gram"]).select("lang", "gram", "places", F.log("p").cast("float").alias("score"))
+                  .mapInArrow(hashed, "key long, places long, score float"), "language-model")
 
 
 def _repeats(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +162,7 @@ def base_figures(column: pa.Array) -> dict[str, np.ndarray]:
     data, offsets = text_bytes(column)
     rows = np.arange(len(column))
     starts, ends, first = word_spans(data, offsets)
-    inside = _KINDS[data] != SPACE
+    inside = ~_IS_SPACE[data]
     windows, runs = window_hashes(span_hashes(data, starts, ends), first)
     often, _ = _repeats(windows, np.repeat(rows, np.diff(runs)))
     at = (np.arange(len(windows)) + np.repeat(first[:-1] - runs[:-1], np.diff(runs)))[often]
@@ -186,32 +194,43 @@ def text_quality(docs: DataFrame) -> DataFrame:
     texts have no words, fail and have a null log_perplexity. Repeated rows
     are judged alike; an empty table gives an empty result.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    models = docs.sparkSession.sparkContext.broadcast(language_models(docs))
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
+    model = language_model(docs)
+    least = (model.agg(F.sum("places")).first()[0] or 0) / FREQUENT
+    frequent = model.where(F.col("places") > least).select("key", "score").toArrow().sort_by("key")
+    table = docs.sparkSession.sparkContext.broadcast(tuple(frequent.column(c).to_numpy() for c in ("key", "score")))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables: dict[str, np.ndarray] = {}
+        known, scores = table.value
+        done = TaskContext.get().partitionId() << 40
         for batch in slices(batches, "text"):
-            column = batch.column("text")
-            base = base_figures(column)
-            grams, first = text_grams(*text_bytes(column))
-            total = np.zeros(batch.num_rows)
-            langs = [x or "" for x in batch.column("lang").to_pylist()]
-            for lang in set(langs) & models.value.keys():
-                if lang not in tables:
-                    tables[lang] = np.log(models.value[lang].of(np.arange(KINDS**ORDER))).astype(np.float32)
-            for row, lang in enumerate(langs):
-                if first[row] < first[row + 1]:
-                    total[row] = -tables[lang][grams[first[row]:first[row + 1]]].mean(dtype=np.float64)
+            base = base_figures(batch.column("text"))
+            _, owner, keys = _text_grams(batch)
+            distinct, where = np.unique(keys.view(np.int64), return_inverse=True)
+            at = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
+            found = known[at] == distinct if len(known) else np.zeros(len(distinct), bool)
+            score = np.zeros(len(distinct))
+            score[found] = scores[at[found]]
+            rare = ~found[where]
+            lists = np.concatenate([[0], np.cumsum(np.bincount(owner[rare], minlength=batch.num_rows))])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(langs, pa.string()), *(pa.array(base[n], pa.int64()) for n in names),
-                 pa.array(total, pa.float64(), mask=base["n_words"] == 0)], ["doc_id", "lang", *names, "log_perplexity"])
+                [pa.array(done + np.arange(batch.num_rows)), batch.column("doc_id"), batch.column("lang"), *(pa.array(base[n], pa.int64()) for n in names),
+                 pa.array(np.bincount(owner, minlength=batch.num_rows), pa.int64()),
+                 pa.array(np.bincount(owner, score[where], batch.num_rows), pa.float64()),
+                 pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(distinct[where[rare]]))],
+                ["row", "doc_id", "lang", *names, "n_chars", "frequent", "rare"])
+            done += batch.num_rows
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = ", ".join(f"{n} long" for n in names)
-    scored = stored(docs.mapInArrow(figures, f"doc_id {kind}, lang string, {columns}, log_perplexity double")
-                    .withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")), "quality")
+    judged = stored(docs.mapInArrow(figures, f"row long, doc_id {kind}, lang string, {columns}, n_chars long, frequent double, rare array<long>"), "quality")
+    rare = (judged.select("row", F.explode("rare").alias("key")).join(model.where(F.col("places") <= least), "key")
+            .groupBy("row").agg(F.sum("score").alias("others")))
+    total = F.col("frequent") + F.coalesce("others", F.lit(0.0))
+    scored = stored(judged.drop("rare").join(rare, "row", "left")
+                    .select("doc_id", "lang", *names, F.when(F.col("n_words") > 0, -total / F.col("n_chars")).alias("log_perplexity"),
+                            F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words").alias("base_failed")), "perplexity")
     good = scored.where("not base_failed")
     # One row per language, like the models, so these tables go to every executor and no language meets in one task.
     middle = good.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))

@@ -127,6 +127,58 @@ def test_quality_figures(spark):
     assert (found[5]["n_symbols"], found[5]["n_dup_lines"]) == (5, 1) and found[3]["kept"]
 
 
+def test_language_model_equals_a_plain_one(spark):
+    texts = [("en", "the cat sat. The cat ran."), ("en", "the cat sat on the mat"), ("en", "a cat sät; 日本"), ("fr", "le chat, the cat"), ("en", "")]
+    size = quality.ORDER
+    found = quality.language_model(spark.createDataFrame(texts, "lang string, text string")).toPandas()
+    padded = [chr(quality.START) * (size - 1) + t for lang, t in texts if lang == "en"]
+    places = Counter(t[k:k + size] for t in padded for k in range(len(t) - size + 1))
+    counts = {size: {g: n - 1 if sum(g in t for t in padded) > 1 else 0 for g, n in places.items()}}
+    for k in range(size - 1, 0, -1):
+        counts[k] = {g[1:]: sum(n > 0 for h, n in counts[k + 1].items() if h[1:] == g[1:]) for g in counts[k + 1]}
+
+    def taken(n, level):
+        n1, n2, n3, n4 = (max(1, sum(x == c for x in level.values())) for c in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        steps = [0, min(0.95, 1 - 2 * y * n2 / n1), min(1.9, 2 - 3 * y * n3 / n2), min(2.8, 3 - 4 * y * n4 / n3)]
+        return max(0.1, steps[min(n, 3)]) if n else 0
+
+    def p(gram):
+        if not gram:
+            return 1 / quality.CHARACTERS
+        level = counts[len(gram)]
+        same = [n for g, n in level.items() if g[:-1] == gram[:-1] and n]
+        if not same:
+            return p(gram[1:])
+        return (level[gram] - taken(level[gram], level) + sum(taken(n, level) for n in same) * p(gram[1:])) / sum(same)
+
+    windows = np.array([[ord(c) for c in g] for g in places], np.uint32)
+    keys = quality._gram_keys(windows, ["en"], np.zeros(len(places), np.int64)).view(np.int64)
+    scores = found.set_index("key")["score"]
+    assert np.allclose([scores[k] for k in keys], [np.log(p(g)) for g in places], atol=1e-5)
+
+
+def test_rare_n_grams_are_looked_up_by_a_join(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [(i, " ".join(rng.choices(["river", "green", "window", "sät", "日本", "walks."], k=30)) if i % 9 else None, "en", 0.0) for i in range(60)]
+    docs = spark.createDataFrame(texts + texts[:3], SCHEMA)
+    whole = quality.text_quality(docs).orderBy("doc_id").toPandas()
+    monkeypatch.setattr(quality, "FREQUENT", 100)
+    joined = quality.text_quality(docs).orderBy("doc_id").toPandas()
+    assert len(joined) == 63 and np.allclose(joined["log_perplexity"], whole["log_perplexity"], equal_nan=True)
+    assert quality.text_quality(docs.limit(0)).isEmpty()
+
+
+def test_quality_rejects_noise_between_prose(spark):
+    rng = random.Random(9)
+    words = ["river", "green", "window", "walks", "under", "seven", "gardens", "letter"]
+    prose = [(i, " ".join(rng.choices(words, k=80)).capitalize() + ".") for i in range(80)]
+    # Made-up noise: letters of the same words in random order.
+    noise = [(100 + i, "".join(rng.sample(text, len(text)))) for i, text in prose[:4]]
+    kept = {r["doc_id"]: r["kept"] for r in quality.text_quality(spark.createDataFrame([(i, t, "en", 0.0) for i, t in prose + noise], SCHEMA)).collect()}
+    assert not any(kept[i] for i, _ in noise) and sum(kept[i] for i, _ in prose) >= 76
+
+
 def _held_out(doc_id: int, folds: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % folds
 
