@@ -6,12 +6,13 @@ the session's shared folder.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.operators import buyers, costs, exports, order_ids, trends
+from shopledger.operators import buyers, costs, exports, order_ids, payouts, trends
 from shopledger.operators.detail import order_rows
 from shopledger.plans.reports import Inputs
 from shopledger.session import run_folder
@@ -89,3 +90,13 @@ def payout_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def settlement_totals_all_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Settlement totals per day, month and shop, and over all shops."""
     return trends.totals_at_all_levels(order_rows(Inputs(spark, folder).income))
+
+
+def pending_payouts(spark: SparkSession, folder: str, out: str | None = None, as_of: datetime.date = datetime.date(2025, 6, 1)) -> DataFrame:
+    """What each order not settled before `as_of` will probably pay out. Each shop's total is written aside."""
+    inp = Inputs(spark, folder)
+    out = out or run_folder(spark, "pending-payouts")
+    expected = _written(payouts.expected_payouts(order_rows(inp.income), inp.lines, as_of), out, "expected_payouts")
+    totals = expected.groupBy("shop_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("expected_settlement").alias("expected_settlement"))
+    sinks.write_table(totals, os.path.join(out, "shop_totals"))
+    return expected

@@ -7,9 +7,10 @@ import random
 
 import pytest
 
-from shopledger.operators import buyers, exports, order_ids, trends
+from shopledger.operators import buyers, exports, order_ids, payouts, trends
 from shopledger.plans import insights, insights_sql
 from shopledger.schema import UNIT_COST_PERIODS
+from shopledger.sources import tables as sources
 from tests.compare import assert_same_rows, duck
 from tests.test_rules import costs_df, income_df, lines_df
 
@@ -144,3 +145,35 @@ def test_orders_count_once_at_each_level(spark):
     assert found == {("day", 1, _day(30)): (10, 3, 1), ("day", 1, _day(31)): (30, 9, 1), ("day", 2, _day(30)): (30, 9, 1),
                      ("month", 1, _day(0)): (10, 3, 1), ("month", 1, _day(31)): (30, 9, 1), ("month", 2, _day(0)): (30, 9, 1),
                      ("shop", 1, None): (40, 12, 1), ("shop", 2, None): (30, 9, 1), ("all", None, None): (70, 21, 2)}
+
+
+def test_expected_payouts_by_hand(spark):
+    past, later = _day(1), _day(40)
+    orders = _orders(spark, [
+        {"shop_id": 1, "order_id": "a", "settlement_date": past, "settlement": 100, "source_file": "f"},
+        {"shop_id": 1, "order_id": "b", "settlement_date": past, "settlement": 220, "source_file": "f"},
+        {"shop_id": 1, "order_id": "c", "settlement_date": past, "settlement": 120, "source_file": "f"},
+        {"shop_id": 1, "order_id": "d", "settlement_date": past, "settlement": -25, "source_file": "f"},
+        {"shop_id": 1, "order_id": "w", "settlement_date": later, "settlement": 9999, "source_file": "g"}])
+    line = {"shop_id": 1, "line_source_file": "l", "order_status": "Hoàn thành"}
+    lines = lines_df(spark, [
+        line | {"order_id": "a", "sku": "S", "quantity": 1}, line | {"order_id": "b", "sku": "s ", "quantity": 2},
+        line | {"order_id": "c", "sku": "S", "quantity": 1},
+        line | {"order_id": "d", "sku": "S", "quantity": 1, "order_status": payouts.CANCELLED},
+        line | {"order_id": "w", "sku": "S", "quantity": 2}, line | {"order_id": "w", "sku": None, "quantity": None},
+        line | {"order_id": "x", "sku": "S", "quantity": 5, "order_status": payouts.CANCELLED},
+        line | {"order_id": "y", "sku": "new", "quantity": 3}, line | {"order_id": None, "sku": "S", "quantity": 1},
+        line | {"order_id": "z", "shop_id": 2, "sku": "S", "quantity": 1}])
+    found = {(r["shop_id"], r["order_id"]): r["expected_settlement"] for r in payouts.expected_payouts(orders, lines, _day(30)).collect()}
+    assert found == {(1, "w"): 330, (1, "x"): -25, (1, "y"): 330, (2, "z"): 110}
+    assert {r["expected_settlement"] for r in payouts.expected_payouts(orders.limit(0), lines, _day(30)).collect()} == {0}
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_expected_payouts_of_orders_settled_later(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    found = insights.pending_payouts(spark, folder).toPandas()
+    assert found["expected_settlement"].notna().all() and not found.duplicated(["shop_id", "order_id"]).any()
+    later = sources.settlement_rows(spark, folder).where("row_level = 'Order' and settlement_date >= '2025-06-01' and settlement <> 0").toPandas()
+    both = found.merge(later, on=["shop_id", "order_id"])
+    assert len(both) > 50 and ((both["expected_settlement"] - both["settlement"]).abs() / both["settlement"].abs()).median() <= 0.15
