@@ -36,7 +36,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        # Written out in a text, these stand for one token each, but only in this case of letters.
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -55,7 +56,10 @@ class WordTokenizer:
 
     def ids(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids of one text."""
-        words = (text or "").encode().lower().split()
+        data = (text or "").encode().lower()
+        if any(t in data for t in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        words = data.split()
         known = self.known
         try:
             return b"".join([known[w] for w in words])

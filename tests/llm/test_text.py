@@ -24,7 +24,8 @@ def test_packing_is_gapless_and_whole(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(4)
     texts = {i: " ".join(rng.choices(["Some", "words,", "naïve", "it's", "x1.", "...", "İstanbul", "日本"], k=rng.randint(0, 900)))
-             for i in range(60)} | {70: None, 71: "", 72: "long text. " * 4000}
+             for i in range(60)} | {70: None, 71: "", 72: "long text. " * 4000,
+                                 73: "one<|endoftext|>Two <|ENDOFTEXT|> <|startoftext|>."}
     docs = spark.createDataFrame([(i, t, None, 1.0) for i, t in texts.items()], SCHEMA)
     rows = packing.packed(packing.token_pieces(docs, file)).collect()
     tokenizer = Tokenizer.from_file(file)
