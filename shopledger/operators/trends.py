@@ -116,6 +116,8 @@ def profit_change(orders: DataFrame, lines: DataFrame, periods: DataFrame) -> Da
     both = paid.join(goods, ["shop_id", "month"], "left").fillna(0, ["u", "c", "k"])
     both = both.withColumns({f"{x}0": F.lag(x).over(shop) for x in ("r", "s", "u", "c")} | {"__before": F.lag("month").over(shop)})
     r, s, u, c, k, r0, s0, u0, c0 = map(F.col, ("r", "s", "u", "c", "k", "r0", "s0", "u0", "c0"))
+    # Ratios come first: the product of two months' money can be more than a long holds.
+    units, payout = u / u0, s0 / r0
     return (both.where((F.col("__before") == F.add_months("month", -1)) & (r0 > 0) & (u0 > 0))
-            .select("shop_id", "month", (s - c).alias("profit"), (s - c - s0 + c0).alias("change"), ((s0 - c0) * (u / u0 - 1)).alias("volume"),
-                    ((r - r0 * u / u0) * s0 / r0).alias("price"), (s - r * s0 / r0).alias("fees"), (c0 * u / u0 - k).alias("mix"), (k - c).alias("cost")))
+            .select("shop_id", "month", (s - c).alias("profit"), (s - c - s0 + c0).alias("change"), ((s0 - c0) * (units - 1)).alias("volume"),
+                    ((r - r0 * units) * payout).alias("price"), (s - r * payout).alias("fees"), (c0 * units - k).alias("mix"), (k - c).alias("cost")))

@@ -124,6 +124,16 @@ def test_profit_change_adds_up(spark):
     assert [r[c] for c in ("volume", "price", "fees", "mix", "cost")] == pytest.approx([60, 120, -75, -30, -2])
 
 
+def test_profit_change_of_large_months(spark):
+    # The product of two such months' money is more than a long holds.
+    orders = _orders(spark, [{"order_id": str(m), "settlement_date": dt.date(2025, m, 9), "product_price": p * 10**12, "settlement": s * 10**12}
+                             for m, p, s in ((1, 100, 80), (2, 300, 210))])
+    lines = lines_df(spark, [{"order_id": str(m), "sku": "A", "quantity": m * 10**9} for m in (1, 2)])
+    r, = trends.profit_change(orders, lines, spark.createDataFrame([(1, "A", 10**4, dt.date(2024, 1, 1), None)], UNIT_COST_PERIODS)).collect()
+    assert (r["profit"], r["change"]) == (190 * 10**12, 120 * 10**12)
+    assert [r[c] for c in ("volume", "price", "fees", "mix", "cost")] == pytest.approx([70 * 10**12, 80 * 10**12, -30 * 10**12, 0, 0], abs=1)
+
+
 def test_unusual_fee_is_found_once(spark):
     rows = [{"order_id": str(d), "settlement_date": _day(2 * d), "product_price": 1000, "vat": -10 - d % 2, "fixed_fee": -50 if d == 30 else 0} for d in range(33)]
     found = trends.unusual_fees(_orders(spark, rows + [{"settlement_date": _day(61), "vat": -900, "product_price": 0}])).collect()
