@@ -58,24 +58,36 @@ def land_income(income: DataFrame, out: str) -> DataFrame:
     return sinks.read_back(income.sparkSession, os.path.join(out, "income"), good)
 
 
-def split_repeated_orders(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def repeated_orders(lines: DataFrame) -> DataFrame:
+    """(shop_id, order_id) of the orders found in two or more export files, by one aggregate over order and file."""
+    return (lines.groupBy("shop_id", "order_id")
+            .agg(F.min("line_source_file").alias("__lo"), F.max("line_source_file").alias("__hi"))
+            .where(F.col("__lo") != F.col("__hi"))
+            .select("shop_id", "order_id"))
+
+
+def split_repeated_orders(lines: DataFrame, repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Order lines with `status`, minus the orders found in two or more export files (quarantined).
 
-    The repeated orders are found by one aggregate (min and max file per
-    order) and removed by an anti-join, so no order's lines are gathered.
+    `repeated` are these orders, if they are known already. They are removed
+    by an anti-join, so no order's lines are gathered.
     """
     lines = det.normalize_status(lines)
-    repeated = (lines.groupBy("shop_id", "order_id")
-                .agg(F.min("line_source_file").alias("__lo"), F.max("line_source_file").alias("__hi"))
-                .where(F.col("__lo") != F.col("__hi"))
-                .select("shop_id", "order_id"))
+    repeated = repeated_orders(lines) if repeated is None else repeated
     keys = ["shop_id", "order_id"]
     return lines.join(repeated, keys, "left_anti"), lines.join(repeated, keys, "left_semi")
 
 
 def land_order_lines(lines: DataFrame, out: str) -> DataFrame:
-    """Write the accepted order lines partitioned by shop, and the quarantined ones beside them."""
-    good, quarantine = split_repeated_orders(lines)
+    """Write the accepted order lines partitioned by shop, and the quarantined ones beside them.
+
+    The repeated orders are written first, as a table of their own: both
+    outputs need them, and Spark then knows how few they are and sends them
+    to the lines instead of shuffling all lines to them.
+    """
+    repeated = repeated_orders(lines)
+    sinks.write_table(repeated, os.path.join(out, "repeated_orders"))
+    good, quarantine = split_repeated_orders(lines, sinks.read_back(lines.sparkSession, os.path.join(out, "repeated_orders"), repeated))
     sinks.write_table(good, os.path.join(out, "order_lines"), ("shop_id",))
     sinks.write_table(quarantine.withColumn("reason", F.lit("order exported in several files")),
                       os.path.join(out, "order_lines_quarantine"))

@@ -271,6 +271,21 @@ def test_orders_in_two_export_files_are_rejected(spark):
     assert quarantine.count() == 2
 
 
+def test_landing_order_lines_does_not_shuffle_them_to_the_repeated_orders(spark, tmp_path, monkeypatch):
+    lines = lines_df(spark, [{"order_id": o, "line_source_file": f} for o, f in (("A", "w1"), ("A", "w2"), ("B", "w1"), (None, "w1"), (None, "w2"))])
+    plans, write = {}, jobs.sinks.write_table
+
+    def noted(df, path, partition_by=()):
+        plans[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, path, partition_by)
+
+    monkeypatch.setattr(jobs.sinks, "write_table", noted)
+    landed = jobs.land_order_lines(lines, str(tmp_path / "landed"))
+    assert sorted(str(r["order_id"]) for r in landed.collect()) == ["B", "None", "None"]
+    assert [r["order_id"] for r in spark.read.parquet(str(tmp_path / "landed/order_lines_quarantine")).collect()] == ["A", "A"]
+    assert all("BroadcastHashJoin" in plans[t] and "Exchange hashpartitioning" not in plans[t] for t in ("order_lines", "order_lines_quarantine"))
+
+
 def test_ids_and_skus_stay_text(spark):
     income = income_df(spark, [{"source_row": 0, "row_level": "Order", "order_id": "000123",
                                 "settlement_date": D(2025, 3, 1), "product_price": 1, "settlement": 1}])
