@@ -56,27 +56,33 @@ def _rates(train: DataFrame, keys: list[str], name: str, prior: float, weight: f
                  F.log1p(F.count(F.lit(1)).cast("double")).alias(f"{name}_lines")))
 
 
-def _encode(df: DataFrame, sku_rates: DataFrame, shop_rates: DataFrame, prior: float) -> DataFrame:
-    x = df.join(sku_rates, ["shop_id", "sku"], "left").join(shop_rates.drop("shop_rate_lines"), "shop_id", "left")
+def return_rates(train: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Return rates of SKUs and of shops in the training lines, and the rate of all lines."""
+    prior = train.agg(F.avg("label")).first()[0] or 0.0
+    return _rates(train, ["shop_id", "sku"], "sku_rate", prior), _rates(train, ["shop_id"], "shop_rate", prior), prior
+
+
+def with_rates(df: DataFrame, sku_rates: DataFrame, shop_rates: DataFrame, prior: float) -> DataFrame:
+    """Lines with the return rates of their SKU and shop; `prior` where the training lines have none."""
+    x = df.join(shop_rates.drop("shop_rate_lines"), "shop_id", "left").join(sku_rates, ["shop_id", "sku"], "left")
     return (x.withColumn("sku_rate", F.coalesce("sku_rate", F.lit(prior)))
             .withColumn("shop_rate", F.coalesce("shop_rate", F.lit(prior)))
             .withColumn("sku_lines", F.coalesce("sku_rate_lines", F.lit(0.0))))
 
 
 def train_and_score(train: DataFrame, score: DataFrame) -> tuple[DataFrame, PipelineModel]:
-    """Fit the pipeline on `train` (lines with labels) and score `score`; returns p_return per line."""
-    prior = train.agg(F.avg("label")).first()[0] or 0.0
-    sku_rates = _rates(train, ["shop_id", "sku"], "sku_rate", prior)
-    shop_rates = _rates(train, ["shop_id"], "shop_rate", prior)
-    train_x, score_x = _encode(train, sku_rates, shop_rates, prior), _encode(score, sku_rates, shop_rates, prior)
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    """Fit the pipeline on `train` (lines with rates and labels) and score `score`; returns p_return per line.
+
+    Training reads `train` several times, so it should be a table.
+    """
+    stages = [StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                                 outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + list(NUMERIC),
                                   outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001))
-    model = Pipeline(stages=stages).fit(train_x)
-    scored = model.transform(score_x).withColumn("p_return", vector_to_array("probability")[1])
+    model = Pipeline(stages=stages).fit(train)
+    scored = model.transform(score).withColumn("p_return", vector_to_array("probability")[1])
     return scored, model
 
 

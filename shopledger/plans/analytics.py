@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators import analytics, risk
 from shopledger.plans.reports import DAILY, Inputs
+from shopledger.session import run_folder
+from shopledger.sources import sinks
 
 # Lines of orders settled from this day on are scored; earlier ones train the model.
 RISK_SCORING_START = dt.date(2025, 6, 1)
@@ -36,13 +39,23 @@ def export_overlap_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def return_risk_scores(spark: SparkSession, folder: str, start: dt.date = RISK_SCORING_START) -> DataFrame:
-    """Scored lines with their labels, for evaluation: train before `start`, score from it."""
-    inp = Inputs(spark, folder)
-    x = risk.line_features(inp.lines, inp.orders())
+    """Scored lines with their labels, for evaluation: train before `start`, score from it.
+
+    The lines are written with their order's facts and again with their
+    return rates, so that the model's many passes only read a table.
+    """
+    inp, out = Inputs(spark, folder), run_folder(spark, "return-risk")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        sinks.write_table(df, os.path.join(out, name))
+        return sinks.read_back(spark, os.path.join(out, name), df)
+
+    x = written(risk.line_features(inp.lines, inp.orders()).where("last_settled is not null"), "lines")
     # An order with payouts on both sides of the start is scored, so its label must not be learnt.
-    train = x.where(F.col("last_settled") < F.lit(start))
-    score = x.where(F.col("last_settled") >= F.lit(start))
-    scored, _ = risk.train_and_score(train, score)
+    early = F.col("last_settled") < F.lit(start)
+    sku_rates, shop_rates, prior = risk.return_rates(x.where(early))
+    rated = written(risk.with_rates(x, written(sku_rates, "sku_rates"), written(shop_rates, "shop_rates"), prior), "rated_lines")
+    scored, _ = risk.train_and_score(rated.where(early), rated.where(~early))
     return scored
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from shopledger.operators import analytics as ops, risk
 from shopledger.plans import analytics, analytics_sql, reports, reports_sql
+from shopledger.schema import APPROVED_RETURN
 from tests.compare import assert_same_rows, duck
+from tests.test_rules import income_df, lines_df
 
 
 @pytest.mark.parametrize("module,sql,name,floats", [
@@ -77,6 +80,19 @@ def test_return_risk_scores_every_line_of_late_orders(spark, sf001):
     assert analytics.return_risk_model(spark, sf001).count() == expected
 
 
+def test_return_risk_joins_lines_and_orders_once(spark, tmp_path):
+    days = [dt.date(2025, 5, 1 + i) if i < 20 else dt.date(2025, 6, i - 19) for i in range(40)]
+    income_df(spark, [{"order_id": str(i), "source_row": i, "row_level": "Order", "settlement_date": d, "product_price": 9, "settlement": 9}
+                      for i, d in [*enumerate(days), (0, days[30])]]).write.parquet(str(tmp_path / "settlement_rows.parquet"))
+    lines_df(spark, [{"order_id": str(i), "sku": ("kept", "returned")[i % 2], "quantity": 1, "return_status": APPROVED_RETURN if i % 2 else None}
+                     for i in range(44)]).write.parquet(str(tmp_path / "order_lines.parquet"))
+    scored = analytics.return_risk_scores(spark, str(tmp_path))
+    assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()
+    found = {int(r["order_id"]): r["p_return"] for r in scored.collect()}
+    assert sorted(found) == [0, *range(20, 40)]
+    assert max(p for i, p in found.items() if i % 2 == 0) < min(p for i, p in found.items() if i % 2)
+
+
 def test_forecast_beats_flat_mean_on_held_out_weeks(spark, sf001):
     history = ops.daily_totals(reports.Inputs(spark, sf001).orders())
     cutoff = history.agg(F.max("settlement_date")).first()[0]
