@@ -153,8 +153,8 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shared(runs: DataFrame, *more: Column) -> DataFrame:
     """(run, first, ...): the runs that several documents have, and where each stands first."""
-    return (runs.groupBy("run").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.min(F.struct("doc_id", "word")).alias("first"), *more)
-            .where("lo <> hi").drop("lo", "hi"))
+    return (runs.groupBy("run").agg(F.max("doc_id").alias("hi"), F.min(F.struct("doc_id", "word")).alias("first"), *more)
+            .where("first.doc_id <> hi").drop("hi"))
 
 
 def _placed(found: DataFrame, kind: Column) -> DataFrame:
@@ -196,6 +196,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     places = (common.where("left or right").groupBy("doc_id")
               .agg(*(F.collect_list(F.when(F.col(side), F.col("word"))).alias(side) for side in ("left", "right"))))
     near = stored(texts.join(places, "doc_id").mapInArrow(_near, "doc_id long, word int, start int, end int, run long"), "near-runs")
-    found = _placed(common, F.when(F.col("right"), CHOSEN).otherwise(WHOLE)).union(_placed(near.join(_shared(near), "run"), F.lit(NEAR)))
+    # Stored, so that the shuffles of this join are gone before those of the next step begin.
+    near = stored(_placed(near.join(_shared(near), "run"), F.lit(NEAR)), "shared-near-runs")
+    found = _placed(common, F.when(F.col("right"), CHOSEN).otherwise(WHOLE)).union(near)
     return (found.groupBy("doc_id").agg(F.collect_list("r").alias("runs"))
             .mapInArrow(_passages, "doc_id long, start long, end long, n_words long, removed boolean, first_doc_id long"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -112,6 +115,22 @@ def test_passages_meet_beside_a_phrase_that_many_texts_have(spark):
     assert found == {i + k for i in (200, 300) for k in range(8)}
 
 
+def test_passage_search_frees_its_shuffle_files(spark):
+    folder = Path(os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", "/tmp"))
+
+    def shuffle_files():
+        return set(folder.glob("blockmgr-*/*/shuffle_*.data"))
+
+    before = shuffle_files()
+    shared = " ".join(words(5, 70))
+    found = passages.repeated_passages(docs(spark, {10: "short"} | {20 + i: f"{' '.join(words(1000 + i, 80))} {shared}" for i in range(4)}))
+    end = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert found.count() == 4 and shuffle_files() - before
+
+
 def test_repeated_lines_go_and_the_first_stays(spark):
     block = [" ".join(words(i, 12)) for i in range(12)]
     own = {i: [" ".join(words(500 + 10 * i + k, 9)) for k in range(4)] for i in range(4)}
