@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import random
 import time
 from collections import Counter, defaultdict
@@ -116,10 +115,11 @@ def test_passages_meet_beside_a_phrase_that_many_texts_have(spark):
 
 
 def test_passage_search_frees_its_shuffle_files(spark):
-    folder = Path(os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", "/tmp"))
+    # Only this session's own folders: others on the machine may be at work.
+    folders = [Path(str(f)) for f in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
 
     def shuffle_files():
-        return set(folder.glob("blockmgr-*/*/shuffle_*.data"))
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
 
     before = shuffle_files()
     shared = " ".join(words(5, 70))
