@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,12 +42,8 @@ def _code_points(data: np.ndarray) -> np.ndarray:
 
 def text_characters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts, each after ORDER - 1 start marks, and where each text begins (and the total)."""
-    data, offsets = text_bytes(column)
-    counts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
-    first = counts + (ORDER - 1) * np.arange(len(offsets))
-    padded = np.full(first[-1], START, np.uint32)
-    padded[np.arange(counts[-1]) + np.repeat((ORDER - 1) * np.arange(1, len(offsets)), np.diff(counts))] = _code_points(data)
-    return padded, first
+    marked = pc.binary_join_element_wise(chr(START) * (ORDER - 1), pc.fill_null(column, ""), "")
+    return _code_points(text_bytes(marked)[0]), np.concatenate([[0], np.cumsum(pc.utf8_length(marked).to_numpy(), dtype=np.int64)])
 
 
 def _gram_keys(windows: np.ndarray, langs: list[str], owner: np.ndarray) -> np.ndarray:
@@ -54,32 +51,45 @@ def _gram_keys(windows: np.ndarray, langs: list[str], owner: np.ndarray) -> np.n
     seeds = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in langs], np.uint64)
     keys = seeds[owner] if len(langs) else np.zeros(0, np.uint64)
     for k in range(ORDER):
-        keys = keys * _BASE + windows[:, k]
+        keys *= _BASE
+        keys += windows[:, k]
     return mix(keys)
 
 
-def _text_grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each character of a batch: itself after the four before it, its text's row, and the hash of both with the language."""
+def _text_grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams of a batch, one for each character: it and the four before it.
+
+    Returns the rows of code points that the texts hold, each n-gram's text,
+    its number among the distinct ones of the batch, and their hashes. N-gram
+    i of text t is row i + (ORDER - 1) * t. Distinct ones are numbered as they
+    first appear.
+    """
     padded, first = text_characters(batch.column("text"))
-    lengths = np.diff(first) - (ORDER - 1)
-    owner = np.repeat(np.arange(batch.num_rows), lengths)
-    windows = np.lib.stride_tricks.sliding_window_view(np.append(padded, np.full(ORDER, START, np.uint32)), ORDER)
-    windows = windows[np.arange(len(owner)) + (ORDER - 1) * owner]
-    return windows, owner, _gram_keys(windows, batch.column("lang").to_pylist(), owner)
+    windows = np.lib.stride_tricks.sliding_window_view(np.append(padded, np.full(ORDER - 1, START, np.uint32)), ORDER)
+    rows = np.arange(batch.num_rows, dtype=np.int32)
+    keys = _gram_keys(windows, batch.column("lang").to_pylist(), np.repeat(rows, np.diff(first)))
+    # The last rows of each text reach into the next one.
+    inside = np.ones(len(keys), bool)
+    inside[(first[1:, None] - np.arange(1, ORDER)).ravel()] = False
+    numbered = pa.array(keys[inside]).dictionary_encode()
+    return windows, np.repeat(rows, np.diff(first) - (ORDER - 1)), numbered.indices.to_numpy(), numbered.dictionary.to_numpy()
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each n-gram occurs in a few texts, and whether in one (1) or in several (2)."""
-    for batch in slices(batches, "text", 4 << 20):
-        windows, owner, keys = _text_grams(batch)
-        order = np.argsort(keys, kind="stable")
-        ends = np.flatnonzero(np.append(np.diff(keys[order]) != 0, True)[:len(order)])
-        starts = np.concatenate([[0], ends + 1])[:len(ends)]
-        texts = 1 + (owner[order[starts]] != owner[order[ends]])
-        grams = np.ascontiguousarray(windows[order[starts]]).view(f"<U{ORDER}").ravel()
+    for batch in slices(batches, "text"):
+        windows, owner, number, keys = _text_grams(batch)
+        places = np.bincount(number, minlength=len(keys))
+        begin, end = np.zeros(len(keys), np.int32), np.zeros(len(keys), np.int32)
+        at = np.arange(len(number), dtype=np.int32)
+        # Of several values for one place, the last one stays.
+        end[number] = at
+        begin[number[::-1]] = at[::-1]
+        texts = 1 + (owner[begin] != owner[end])
+        grams = windows[begin + (ORDER - 1) * owner[begin]].view(f"<U{ORDER}").ravel()
         yield pa.RecordBatch.from_arrays(
-            [batch.column("lang").take(pa.array(owner[order[starts]])), pa.array(grams, pa.string()),
-             pa.array(ends + 1 - starts, pa.int64()), pa.array(texts, pa.int64())], ["lang", "gram", "places", "texts"])
+            [batch.column("lang").take(pa.array(owner[begin])), pa.array(grams, pa.string()), pa.array(places, pa.int64()), pa.array(texts, pa.int64())],
+            ["lang", "gram", "places", "texts"])
 
 
 def _discount(n: Column) -> Column:
@@ -206,8 +216,8 @@ def text_quality(docs: DataFrame) -> DataFrame:
         done = TaskContext.get().partitionId() << 40
         for batch in slices(batches, "text"):
             base = base_figures(batch.column("text"))
-            _, owner, keys = _text_grams(batch)
-            distinct, where = np.unique(keys.view(np.int64), return_inverse=True)
+            _, owner, where, keys = _text_grams(batch)
+            distinct = keys.view(np.int64)
             at = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
             found = known[at] == distinct if len(known) else np.zeros(len(distinct), bool)
             score = np.zeros(len(distinct))

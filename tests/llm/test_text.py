@@ -6,10 +6,13 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from shopledger.llm import chat, language, packing, page_text, quality, toxicity
@@ -170,6 +173,19 @@ def test_rare_n_grams_are_looked_up_by_a_join(spark, monkeypatch):
     assert quality.text_quality(docs.limit(0)).isEmpty()
 
 
+def test_counting_n_grams_takes_little_memory():
+    words = np.array(["river ", "green ", "window ", "sät ", "日本 ", "walks. "])
+    texts = ["".join(np.random.default_rng(i).choice(words, 2000)) for i in range(800)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(["en"] * len(texts))], ["text", "lang"])
+    tracemalloc.start()
+    try:
+        places = sum(pc.sum(b.column("places")).as_py() for b in quality._gram_counts(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert places == sum(map(len, texts)) and most < 160 << 20
+
+
 def test_quality_rejects_noise_between_prose(spark):
     rng = random.Random(9)
     words = ["river", "green", "window", "walks", "under", "seven", "gardens", "letter"]
