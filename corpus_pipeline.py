@@ -21,9 +21,10 @@ from shopledger.llm.stored import stored
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score under 0.5 for toxicity, learnt from all labelled documents."""
     model = toxicity.learn_toxicity(docs, table(spark, folder, "labels"))
-    # The row travels as one column, so that a column named `score` is not lost.
-    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    return toxicity.toxicity_scores(rows, model).where("score < 0.5").select("row.*")
+    # The other columns travel as one, so that a column named `score` is not lost and each text is sent to Python once.
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    calm = toxicity.toxicity_scores(docs.select("text", others.alias("rest")), model).where("score < 0.5")
+    return calm.select(*(F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

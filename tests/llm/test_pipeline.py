@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -52,6 +53,15 @@ def test_each_stage_does_its_part(spark, folder):
     assert {r["doc_id"] for r in packed} == ids["benchmark"]
 
 
+def test_texts_are_scored_without_a_second_copy(spark, folder, monkeypatch):
+    given = []
+    monkeypatch.setattr(corpus_pipeline.toxicity, "learn_toxicity", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline.toxicity, "toxicity_scores", lambda docs, _: given.append(docs) or docs.withColumn("score", F.lit(0.0)))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.without_toxic(spark, docs, folder).schema == docs.schema
+    assert given[0].schema.simpleString().count("text:") == 1
+
+
 def test_empty_tables(spark, folder):
     none = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
